@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects; callers may override any of them.
 DEFAULT_CONF = {
@@ -46,6 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
     local = tempfile.mkdtemp(prefix="paysentry-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
@@ -56,3 +59,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path below the shared checkpoint folder for a job's own output."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep a frame that later steps read several times (in memory, spilling to disk).
+
+    Lost blocks are recomputed from the frame's lineage, so an executor loss
+    costs time, not results.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a frame to the shared checkpoint folder and continue from the written copy.
+
+    Used after the expensive steps of the detector (arrival ranks, context
+    features, fitted forests, scores): later steps read the copy instead of
+    re-running the lineage, plans stay small, and a lost executor does not
+    send the job back to the raw topic.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
