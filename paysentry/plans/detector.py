@@ -151,17 +151,27 @@ def score_contexts(members: DataFrame, keep: list[str]) -> DataFrame:
     return result["predicted"]
 
 
-def score_history_by_batch(spark: SparkSession, base_dir: str, n: int = B.DEFAULT_CONTEXT_ROWS) -> DataFrame:
-    """Every committed message scored against its own batch's sliding context, as the stream would."""
-    members = _membership(spark, base_dir, n, PAYMENT_FIELDS)
+def score_history_by_batch(spark: SparkSession, base_dir: str, n: int = B.DEFAULT_CONTEXT_ROWS,
+                           validate_log: bool = True) -> DataFrame:
+    """Every committed message scored against its own batch's sliding context, as the stream would.
+
+    Refuses to run (OffsetLogError) when the offset log has gaps, overlaps,
+    missing batches or out-of-order commits, unless `validate_log` is False.
+    """
+    ranked = committed_messages(spark, base_dir, PAYMENT_FIELDS, validate=validate_log)
+    members = B.sliding_membership(ranked, n)
     predicted = score_contexts(members, ["batch_id", *PAYMENT_FIELDS])
     return predicted.where(F.col("in_batch")).select("batch_id", "msg_partition", "msg_offset",
                                                      *PAYMENT_FIELDS, "prediction_ml")
 
 
-def score_batch_in_context(spark: SparkSession, base_dir: str, n: int = B.DEFAULT_CONTEXT_ROWS) -> DataFrame:
-    """Verdicts for the newest non-empty committed batch, fitted on its context, batch included."""
-    ranked = committed_messages(spark, base_dir, PAYMENT_FIELDS)
+def score_batch_in_context(spark: SparkSession, base_dir: str, n: int = B.DEFAULT_CONTEXT_ROWS,
+                           validate_log: bool = True) -> DataFrame:
+    """Verdicts for the newest non-empty committed batch, fitted on its context, batch included.
+
+    Refuses to run when the offset log has findings, unless `validate_log` is False.
+    """
+    ranked = committed_messages(spark, base_dir, PAYMENT_FIELDS, validate=validate_log)
     summary = B.batch_summary(ranked)
     newest = summary.orderBy(F.col("batch_id").desc()).limit(1).select(
         F.col("batch_id").alias(CTX), F.col("end_rank").alias("_end"), F.col("batch_rows").alias("_size"))

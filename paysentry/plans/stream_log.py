@@ -48,15 +48,12 @@ def commit_log_findings(commits: DataFrame) -> DataFrame:
     reversed_range (end < start), gap / overlap (start differs from the
     previous batch's end in the partition), missing_batch (no row for a batch
     id between 0 and the log's highest), commit_after_uncommitted (a committed
-    batch after an uncommitted one in the partition). The log holds one row
-    per batch and partition, so the per-partition windows are small.
+    row right after an uncommitted one in the partition). The log holds one
+    row per batch and partition, so the per-partition windows are small.
     """
     part = Window.partitionBy("topic", "msg_partition").orderBy("batch_id")
-    prev_end = F.lag("end_offset").over(part)
-    uncommitted_before = F.max(F.col("commit_ts").isNull().cast("int")).over(
-        part.rowsBetween(Window.unboundedPreceding, -1))
-    log = (commits.withColumn("_prev_end", prev_end)
-                  .withColumn("_uncommitted_before", uncommitted_before))
+    log = (commits.withColumn("_prev_end", F.lag("end_offset").over(part))
+                  .withColumn("_prev_open", F.lag(F.col("commit_ts").isNull()).over(part)))
     cols = ["topic", "msg_partition", "batch_id"]
 
     def finding(cond: F.Column, name: str) -> DataFrame:
@@ -65,7 +62,7 @@ def commit_log_findings(commits: DataFrame) -> DataFrame:
     reversed_ = finding(F.col("end_offset") < F.col("start_offset"), "reversed_range")
     gap = finding(F.col("start_offset") > F.col("_prev_end"), "gap")
     overlap = finding(F.col("start_offset") < F.col("_prev_end"), "overlap")
-    late_commit = finding(F.col("commit_ts").isNotNull() & (F.col("_uncommitted_before") == 1),
+    late_commit = finding(F.col("commit_ts").isNotNull() & F.coalesce(F.col("_prev_open"), F.lit(False)),
                           "commit_after_uncommitted")
     top = commits.agg(F.max("batch_id").alias("_top"))
     parts = commits.select("topic", "msg_partition").distinct().crossJoin(F.broadcast(top))

@@ -120,3 +120,18 @@ def test_restart_replays_open_batch_then_reads_to_the_end(spark):
     committed = spark.createDataFrame(_log(ranges), COMMITS_DDL)
     got2 = {r["replayed"] for r in restart_plan(msgs, committed).collect()}
     assert got2 == {False}
+
+
+def test_scoring_refuses_a_dirty_log(spark, data_root):
+    import os
+
+    import pytest
+
+    from paysentry.plans.detector import score_batch_in_context
+    from paysentry.plans.stream_log import OffsetLogError, commit_log_gaps
+    odd = os.path.join(data_root, "odd")
+    if commit_log_gaps(spark, odd).count() == 0:
+        pytest.skip("odd offset log is clean")
+    with pytest.raises(OffsetLogError):
+        score_batch_in_context(spark, odd)
+    assert score_batch_in_context(spark, odd, validate_log=False).count() > 0
