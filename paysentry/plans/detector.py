@@ -151,6 +151,20 @@ def score_contexts(members: DataFrame, keep: list[str]) -> DataFrame:
     return result["predicted"]
 
 
+MODEL_INPUTS = ["batch_id", "msg_partition", "msg_offset", "arrival_rank", "amount", "currency_pair"]
+
+
+def context_verdicts(ranked: DataFrame, members: DataFrame) -> DataFrame:
+    """Verdicts of each context's own batch rows, joined back to the messages' payload.
+
+    Only identities and the two model inputs flow through the forest; the
+    payload columns are joined on the message position afterwards.
+    """
+    predicted = score_contexts(members, ["batch_id"])
+    verdicts = predicted.where(F.col("in_batch")).select(*IDS, "prediction_ml")
+    return ranked.join(verdicts, on=IDS)
+
+
 def score_history_by_batch(spark: SparkSession, base_dir: str, n: int = B.DEFAULT_CONTEXT_ROWS,
                            validate_log: bool = True) -> DataFrame:
     """Every committed message scored against its own batch's sliding context, as the stream would.
@@ -159,10 +173,9 @@ def score_history_by_batch(spark: SparkSession, base_dir: str, n: int = B.DEFAUL
     missing batches or out-of-order commits, unless `validate_log` is False.
     """
     ranked = committed_messages(spark, base_dir, PAYMENT_FIELDS, validate=validate_log)
-    members = B.sliding_membership(ranked, n)
-    predicted = score_contexts(members, ["batch_id", *PAYMENT_FIELDS])
-    return predicted.where(F.col("in_batch")).select("batch_id", "msg_partition", "msg_offset",
-                                                     *PAYMENT_FIELDS, "prediction_ml")
+    members = B.sliding_membership(ranked.select(*MODEL_INPUTS), n)
+    return context_verdicts(ranked, members).select("batch_id", "msg_partition", "msg_offset",
+                                                    *PAYMENT_FIELDS, "prediction_ml")
 
 
 def score_batch_in_context(spark: SparkSession, base_dir: str, n: int = B.DEFAULT_CONTEXT_ROWS,
@@ -176,12 +189,11 @@ def score_batch_in_context(spark: SparkSession, base_dir: str, n: int = B.DEFAUL
     newest = summary.orderBy(F.col("batch_id").desc()).limit(1).select(
         F.col("batch_id").alias(CTX), F.col("end_rank").alias("_end"), F.col("batch_rows").alias("_size"))
     # The newest batch's context: its last max(n, size) arrivals (one summary row joined).
-    members = (ranked.crossJoin(F.broadcast(newest))
+    members = (ranked.select(*MODEL_INPUTS).crossJoin(F.broadcast(newest))
                      .where(F.col("arrival_rank") > F.col("_end") - F.greatest(F.lit(n), F.col("_size")))
                      .withColumn("in_batch", F.col("batch_id") == F.col(CTX))
                      .drop("_end", "_size"))
-    predicted = score_contexts(members, PAYMENT_FIELDS)
-    return predicted.where(F.col("in_batch")).select(
+    return context_verdicts(ranked, members).select(
         "msg_partition", "msg_offset", "transaction_id", "sender_id", "amount", "currency_pair",
         "is_synthetic_fraud", "prediction_ml")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -71,12 +72,16 @@ def reuse(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a frame to the shared checkpoint folder and continue from the written copy.
+    """Write a frame as Parquet under the shared checkpoint folder and continue from the copy.
 
     Used after the expensive steps of the detector (arrival ranks, context
     features, fitted forests, scores): later steps read the copy instead of
-    re-running the lineage, plans stay small, and a lost executor does not
-    send the job back to the raw topic.
+    re-running the lineage, plans stay small, the copy carries size statistics
+    for adaptive execution, and a lost executor does not send the job back to
+    the raw topic. The plan is computed once (an RDD checkpoint computes it a
+    second time to write its files).
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -28,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from paysentry.functions.payload import PAYMENT_FIELDS, with_parsed_payload
 from paysentry.operators.batches import DEFAULT_CONTEXT_ROWS
 from paysentry.plans.detector import CTX, score_contexts
+from paysentry.session import materialize
 from paysentry.sources.audit_sink import write_batch, write_partitions
 
 # Columns kept in a context snapshot: identity, arrival order and model inputs.
@@ -67,20 +68,18 @@ class ContextBatchScorer:
         if batch_df.isEmpty():
             return
         batch = with_parsed_payload(batch_df).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        batch = batch.select("msg_partition", "msg_offset", "batch_id", *PAYMENT_FIELDS)
+        batch = materialize(batch.select("msg_partition", "msg_offset", "batch_id", *PAYMENT_FIELDS))
         size = batch.count()
-        members = batch.withColumn("in_batch", F.lit(True))
+        members = batch.select(*SNAPSHOT_COLUMNS).withColumn("in_batch", F.lit(True))
         prev = self.previous_context(spark, batch_id)
         if prev is not None and size < self.n:
             older = prev.orderBy(*_arrival_desc()).limit(self.n - size)
-            fill = {name: F.lit(None).cast(batch.schema[name].dataType)
-                    for name in PAYMENT_FIELDS if name not in SNAPSHOT_COLUMNS}
-            older = older.select(*SNAPSHOT_COLUMNS, *[c.alias(k) for k, c in fill.items()])
             members = members.unionByName(older.withColumn("in_batch", F.lit(False)))
         members = members.withColumn(CTX, F.lit(batch_id).cast("bigint"))
-        predicted = score_contexts(members, ["batch_id", *PAYMENT_FIELDS])
-        verdicts = predicted.where(F.col("in_batch")).select(*VERDICT_COLUMNS)
-        write_batch(verdicts, self.sink_path)
+        predicted = score_contexts(members, ["batch_id"])
+        verdicts = predicted.where(F.col("in_batch")).select("msg_partition", "msg_offset", "prediction_ml")
+        write_batch(batch.join(verdicts, on=["msg_partition", "msg_offset"]).select(*VERDICT_COLUMNS),
+                    self.sink_path)
         snapshot = (members.select(*SNAPSHOT_COLUMNS).orderBy(*_arrival_desc()).limit(self.n)
                            .withColumn("snap_batch", F.lit(batch_id).cast("bigint")))
         write_partitions(snapshot, self.state_path, ["snap_batch"])
