@@ -289,3 +289,158 @@ def read_topic_payloads(messages: DataFrame) -> DataFrame:
     return messages.select("topic", "msg_partition", "msg_offset", "broker_ts",
                            decode_payload(F.col("value")).alias("json_payload"))
 
+
+
+# ---------------------------------------------------------------- DuckDB statements of the jobs
+# The topic parsed with the payment schema: a field keeps its JSON value only
+# when it has the declared kind; a NaN amount literal is kept as NaN; values
+# that are not UTF-8 JSON objects give eight null fields.
+PARSED_CTE = r"""
+raw AS (
+  SELECT *, CASE WHEN value IS NULL THEN NULL ELSE try(decode(value)) END AS t0
+  FROM payment_messages),
+nan_marked AS (
+  SELECT *, regexp_replace(t0, '(:\s*)NaN(\s*[,}])', '\1"__NaN__"\2', 'g') AS t1 FROM raw),
+checked AS (
+  SELECT *, coalesce(json_valid(t1) AND json_type(CASE WHEN json_valid(t1) THEN t1 ELSE '0' END) = 'OBJECT',
+                     false) AS payload_ok
+  FROM nan_marked),
+objects AS (SELECT *, CASE WHEN payload_ok THEN t1 ELSE '{}' END AS j FROM checked),
+parsed AS (
+  SELECT topic, msg_partition, msg_offset, broker_ts, msg_key, value, payload_ok,
+    CASE WHEN json_type(j, '$.transaction_id') = 'VARCHAR' THEN json_extract_string(j, '$.transaction_id') END AS transaction_id,
+    CASE WHEN json_type(j, '$.sender_id') = 'VARCHAR' THEN json_extract_string(j, '$.sender_id') END AS sender_id,
+    CASE WHEN json_type(j, '$.receiver_id') = 'VARCHAR' THEN json_extract_string(j, '$.receiver_id') END AS receiver_id,
+    CASE WHEN json_type(j, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') THEN CAST(json_extract(j, '$.amount') AS DOUBLE)
+         WHEN json_extract_string(j, '$.amount') = '__NaN__' THEN CAST('NaN' AS DOUBLE) END AS amount,
+    CASE WHEN json_type(j, '$.currency_pair') = 'VARCHAR' THEN json_extract_string(j, '$.currency_pair') END AS currency_pair,
+    CASE WHEN json_type(j, '$.merchant_category') = 'VARCHAR' THEN json_extract_string(j, '$.merchant_category') END AS merchant_category,
+    CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN json_extract_string(j, '$.timestamp') END AS "timestamp",
+    CASE WHEN json_type(j, '$.is_synthetic_fraud') = 'BOOLEAN' THEN CAST(json_extract(j, '$.is_synthetic_fraud') AS BOOLEAN) END AS is_synthetic_fraud
+  FROM objects),
+uparsed AS (
+  SELECT * FROM parsed QUALIFY row_number() OVER (PARTITION BY topic, msg_partition, msg_offset) = 1),
+timed AS (
+  SELECT *, CASE WHEN regexp_full_match("timestamp",
+                   '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})')
+                 THEN timezone('UTC', try_cast("timestamp" AS TIMESTAMPTZ)) END AS event_ts
+  FROM uparsed)
+"""
+_CENTS_22 = "CAST(coalesce(sum(round(CAST(CASE WHEN isnan(amount) THEN NULL ELSE amount END AS DECIMAL(38,10)), 2)), 0) AS DECIMAL(22,2))"
+
+PARSE_PAYMENT_MESSAGES_SQL = f"""WITH {PARSED_CTE}
+SELECT msg_partition, msg_offset, transaction_id, sender_id, receiver_id, amount, currency_pair,
+       merchant_category, "timestamp", is_synthetic_fraud FROM parsed"""
+
+PARSE_PAYMENT_TIMES_SQL = f"""WITH {PARSED_CTE}
+SELECT msg_partition, msg_offset, "timestamp" AS ts_text, event_ts,
+       CASE WHEN event_ts IS NOT NULL THEN contains("timestamp", '.') END AS has_fraction FROM timed"""
+
+DEDUP_LANDED_MESSAGES_SQL = """SELECT DISTINCT topic, msg_partition, msg_offset, timezone('UTC', broker_ts) AS broker_ts, msg_key, value
+FROM payment_messages"""
+
+QUARANTINE_UNPARSEABLE_MESSAGES_SQL = f"""WITH {PARSED_CTE}
+SELECT topic, msg_partition, msg_offset,
+       CASE WHEN value IS NULL THEN 'null_value' WHEN t0 IS NULL THEN 'not_utf8'
+            WHEN json_valid(t0) THEN 'not_object' ELSE 'not_json' END AS reason,
+       CAST(octet_length(value) AS INTEGER) AS value_bytes
+FROM checked WHERE NOT payload_ok
+QUALIFY row_number() OVER (PARTITION BY topic, msg_partition, msg_offset) = 1"""
+
+SELF_TRANSFERS_SQL = f"""WITH {PARSED_CTE}
+SELECT msg_partition, msg_offset, transaction_id, sender_id, amount, currency_pair
+FROM uparsed WHERE sender_id IS NOT NULL AND sender_id = receiver_id"""
+
+LATE_ARRIVALS_SQL = f"""WITH {PARSED_CTE}
+SELECT msg_partition, msg_offset, transaction_id, event_ts, timezone('UTC', broker_ts) AS broker_ts,
+       (epoch_us(timezone('UTC', broker_ts)) - epoch_us(event_ts)) / 1e6 AS lateness_s
+FROM timed WHERE event_ts IS NOT NULL
+  AND (epoch_us(timezone('UTC', broker_ts)) - epoch_us(event_ts)) / 1e6 > 3600"""
+
+PARTITION_OFFSET_SUMMARY_SQL = """WITH pos AS (
+  SELECT topic, msg_partition, msg_offset, count(*) AS copies, min(timezone('UTC', broker_ts)) AS broker_ts
+  FROM payment_messages GROUP BY ALL)
+SELECT topic, msg_partition, count(*) AS messages, min(msg_offset) AS min_offset, max(msg_offset) AS max_offset,
+       max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing_offsets,
+       min(broker_ts) AS first_broker_ts, max(broker_ts) AS last_broker_ts,
+       CAST(sum(copies - 1) AS BIGINT) AS landed_repeats
+FROM pos GROUP BY ALL"""
+
+DUPLICATE_TRANSACTION_IDS_SQL = f"""WITH {PARSED_CTE}
+SELECT transaction_id, count(*) AS messages, count(DISTINCT value) AS distinct_payloads,
+       min(timezone('UTC', broker_ts)) AS first_broker_ts, max(timezone('UTC', broker_ts)) AS last_broker_ts
+FROM uparsed WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) >= 2"""
+
+PRODUCER_RETRY_DEDUP_SQL = f"""WITH {PARSED_CTE}
+SELECT first(transaction_id) AS transaction_id,
+       first(msg_partition ORDER BY msg_partition, msg_offset) AS first_partition,
+       first(msg_offset ORDER BY msg_partition, msg_offset) AS first_offset, count(*) AS copies
+FROM uparsed WHERE transaction_id IS NOT NULL GROUP BY value"""
+
+SENDER_ACTIVITY_PROFILE_SQL = f"""WITH {PARSED_CTE}
+SELECT sender_id, count(*) AS payments, {_CENTS_22} AS volume,
+       count(DISTINCT receiver_id) AS receivers, count(DISTINCT currency_pair) AS routes,
+       min(event_ts) AS first_event, max(event_ts) AS last_event,
+       count(*) FILTER (WHERE is_synthetic_fraud) AS labelled
+FROM timed WHERE sender_id IS NOT NULL GROUP BY sender_id"""
+
+TOP_SENDERS_BY_VOLUME_SQL = f"""WITH {PARSED_CTE}, s AS (
+  SELECT sender_id, count(*) AS payments, {_CENTS_22} AS volume FROM uparsed
+  WHERE sender_id IS NOT NULL GROUP BY sender_id)
+SELECT CAST(row_number() OVER (ORDER BY volume DESC, sender_id) AS INTEGER) AS rank_no, sender_id, payments, volume
+FROM s ORDER BY volume DESC, sender_id LIMIT 20"""
+
+RECEIVER_FAN_IN_SQL = f"""WITH {PARSED_CTE}, r AS (
+  SELECT receiver_id, count(DISTINCT sender_id) AS senders, count(*) AS payments FROM uparsed
+  WHERE receiver_id IS NOT NULL AND sender_id IS NOT NULL GROUP BY receiver_id)
+SELECT CAST(row_number() OVER (ORDER BY senders DESC, payments DESC, receiver_id) AS INTEGER) AS rank_no,
+       receiver_id, senders, payments
+FROM r ORDER BY senders DESC, payments DESC, receiver_id LIMIT 50"""
+
+TOP_CORRIDORS_SQL = f"""WITH {PARSED_CTE}, c AS (
+  SELECT sender_id, receiver_id, count(*) AS payments, {_CENTS_22} AS volume FROM uparsed
+  WHERE receiver_id IS NOT NULL AND sender_id IS NOT NULL GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY payments DESC, sender_id, receiver_id) AS INTEGER) AS rank_no,
+       sender_id, receiver_id, payments, volume
+FROM c ORDER BY payments DESC, sender_id, receiver_id LIMIT 50"""
+
+DAILY_VOLUME_BY_PAIR_SQL = f"""WITH {PARSED_CTE}
+SELECT CAST(timezone('UTC', broker_ts) AS DATE) AS broker_day, currency_pair, count(*) AS payments,
+       {_CENTS_22} AS volume,
+       count(*) FILTER (WHERE transaction_id IS NULL AND sender_id IS NULL AND receiver_id IS NULL
+                        AND amount IS NULL AND currency_pair IS NULL AND merchant_category IS NULL
+                        AND "timestamp" IS NULL AND is_synthetic_fraud IS NULL) AS unreadable
+FROM uparsed GROUP BY ALL"""
+
+AMOUNT_HISTOGRAM_BY_PAIR_SQL = f"""WITH {PARSED_CTE}
+SELECT currency_pair, CASE WHEN amount > 0 THEN CAST(floor(log10(amount)) AS INTEGER) END AS bucket,
+       count(*) AS payments
+FROM uparsed WHERE amount IS NOT NULL AND NOT isnan(amount) GROUP BY ALL"""
+
+MERCHANT_CATEGORY_MIX_SQL = f"""WITH {PARSED_CTE}, m AS (
+  SELECT currency_pair, merchant_category, count(*) AS payments FROM uparsed GROUP BY ALL)
+SELECT currency_pair, merchant_category, payments,
+       payments / sum(payments) OVER (PARTITION BY currency_pair) AS share FROM m"""
+
+INJECT_LABELLED_ANOMALIES_SQL = f"""WITH {PARSED_CTE}, k AS (
+  SELECT *, msg_partition || '/' || msg_offset AS kk FROM uparsed),
+h AS (
+  SELECT *,
+    CAST('0x' || substr(md5('fraud:' || kk), 1, 12) AS BIGINT) % 100 < 5 AS inj,
+    CAST('0x' || substr(md5('kind:' || kk), 1, 12) AS BIGINT) % 2 = 0 AS huge,
+    CAST('0x' || substr(md5('inj:' || kk), 1, 12) AS BIGINT) AS draw,
+    CAST('0x' || substr(md5('pair:' || kk), 1, 12) AS BIGINT) AS pair_draw,
+    CAST('0x' || substr(md5('risk:' || kk), 1, 12) AS BIGINT) AS risk_draw
+  FROM k),
+n AS (SELECT count(*) FILTER (WHERE risk_tier = 'standard') AS n_std,
+             count(*) FILTER (WHERE risk_tier = 'high') AS n_high FROM fx_routes)
+SELECT msg_partition, msg_offset, transaction_id,
+       CASE WHEN NOT inj THEN amount
+            WHEN huge THEN CAST(50000000 + draw % 450000001 AS DOUBLE) / 100
+            ELSE CAST(500000 + draw % 4500001 AS DOUBLE) / 100 END AS amount,
+       CASE WHEN NOT inj THEN currency_pair
+            WHEN huge THEN (SELECT route FROM fx_routes WHERE risk_tier = 'standard' AND list_pos = pair_draw % n.n_std)
+            ELSE (SELECT route FROM fx_routes WHERE risk_tier = 'high' AND list_pos = risk_draw % n.n_high) END
+         AS currency_pair,
+       inj AS is_synthetic_fraud
+FROM h, n"""

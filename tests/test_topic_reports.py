@@ -86,3 +86,15 @@ def test_inject_is_reproducible_and_about_five_percent(spark, odd):
     assert 0.03 < share < 0.07
     huge = a[a["is_synthetic_fraud"] & (a["amount"] >= 500000)]
     assert huge["amount"].max() <= 5_000_000
+
+
+TOPIC_JOBS = sorted(n[:-4].lower() for n in dir(R) if n.endswith("_SQL") and not n.startswith("_"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job", TOPIC_JOBS)
+def test_job_matches_sql(spark, data_root, folder, job):
+    from oracle import compare, duck
+    base = os.path.join(data_root, folder)
+    ok, msg = compare(getattr(R, job)(spark, base), duck(base), getattr(R, job.upper() + "_SQL"))
+    assert ok, msg
