@@ -20,7 +20,7 @@ from paysentry.operators import features as FE
 from paysentry.operators import forest as FO
 from paysentry.operators import messages as M
 from paysentry.plans.stream_log import require_clean_log
-from paysentry.plans.topic_reports import inject_anomalies
+from paysentry.plans.topic_reports import PARSED_CTE, inject_anomalies
 from paysentry.sources import tables as T
 
 CTX = "context_batch_id"
@@ -232,3 +232,58 @@ def isolation_forest_by_pair(spark: SparkSession, base_dir: str) -> DataFrame:
     df = FE.standardize(df, ["amount_feature"], ["currency_pair"], ["z_amount"])
     result = FO.detect(df, ["currency_pair"], IDS, ["z_amount"], keep=["amount"])
     return result["predicted"].select("msg_partition", "msg_offset", "currency_pair", "amount", "prediction_ml")
+
+
+# ---------------------------------------------------------------- DuckDB statements of the deterministic jobs
+# Committed messages once each, ranked in arrival order, and every batch's
+# sliding context of the last max(1000, batch size) arrivals.
+CONTEXTS_CTE = """
+committed AS (
+  SELECT c.batch_id, u.msg_partition, u.msg_offset, u.transaction_id, u.amount, u.currency_pair
+  FROM uparsed u JOIN stream_commits c ON u.topic = c.topic AND u.msg_partition = c.msg_partition
+   AND u.msg_offset >= c.start_offset AND u.msg_offset < c.end_offset AND c.commit_ts IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (ORDER BY batch_id, msg_partition, msg_offset) AS rk FROM committed),
+batches AS (SELECT batch_id, count(*) AS size, max(rk) AS end_rk FROM ranked GROUP BY 1),
+members AS (
+  SELECT b.batch_id AS context_batch_id, r.msg_partition, r.msg_offset, r.batch_id = b.batch_id AS in_batch,
+         r.batch_id, r.amount, r.currency_pair,
+         CASE WHEN r.amount IS NULL OR isnan(r.amount) THEN 0.0 ELSE r.amount END AS amount_feature
+  FROM batches b JOIN ranked r ON r.rk <= b.end_rk AND r.rk > b.end_rk - greatest(1000, b.size)),
+codes AS (
+  SELECT context_batch_id, currency_pair, count(*) AS row_count,
+         CAST(dense_rank() OVER (PARTITION BY context_batch_id ORDER BY currency_pair) - 1 AS INTEGER) AS code
+  FROM members WHERE currency_pair IS NOT NULL GROUP BY 1, 2),
+features AS (
+  SELECT m.*, coalesce(c.code, -1) AS pair_code
+  FROM members m LEFT JOIN codes c ON m.context_batch_id = c.context_batch_id AND m.currency_pair = c.currency_pair),
+moments AS (
+  SELECT context_batch_id, avg(amount_feature) AS ma, stddev_pop(amount_feature) AS sa,
+         avg(pair_code) AS mc, stddev_pop(pair_code) AS sc FROM features GROUP BY 1)
+"""
+
+LATEST_CONTEXT_SQL = f"""WITH {PARSED_CTE}, {CONTEXTS_CTE}
+SELECT batch_id, msg_partition, msg_offset, CAST(t.top - rk + 1 AS INTEGER) AS rank_from_newest,
+       transaction_id, amount, currency_pair
+FROM ranked, (SELECT max(rk) AS top FROM ranked) t WHERE t.top - rk + 1 <= 1000"""
+
+SLIDING_CONTEXT_MEMBERSHIP_SQL = f"""WITH {PARSED_CTE}, {CONTEXTS_CTE}
+SELECT context_batch_id, msg_partition, msg_offset, in_batch FROM members"""
+
+CURRENCY_CODES_PER_CONTEXT_SQL = f"""WITH {PARSED_CTE}, {CONTEXTS_CTE}
+SELECT context_batch_id, currency_pair, code, row_count FROM codes"""
+
+CONTEXT_FEATURES_SQL = f"""WITH {PARSED_CTE}, {CONTEXTS_CTE}
+SELECT batch_id, msg_partition, msg_offset, amount, amount_feature, pair_code FROM features WHERE in_batch"""
+
+STANDARDIZED_CONTEXT_FEATURES_SQL = f"""WITH {PARSED_CTE}, {CONTEXTS_CTE}
+SELECT f.context_batch_id, f.msg_partition, f.msg_offset,
+       CASE WHEN sa > 0 THEN (amount_feature - ma) / sa ELSE 0.0 END AS z_amount,
+       CASE WHEN sc > 0 THEN (pair_code - mc) / sc ELSE 0.0 END AS z_pair
+FROM features f JOIN moments USING (context_batch_id)"""
+
+CONTEXT_MOMENTS_PER_BATCH_SQL = f"""WITH {PARSED_CTE}, {CONTEXTS_CTE}
+SELECT context_batch_id, count(*) AS row_count, avg(amount_feature) AS mean_amount,
+       stddev_pop(amount_feature) AS sd_amount, avg(pair_code) AS mean_code, stddev_pop(pair_code) AS sd_code,
+       count(DISTINCT currency_pair) AS distinct_pairs, count(*) FILTER (WHERE currency_pair IS NULL) AS null_pairs,
+       count(*) FILTER (WHERE amount IS NULL OR isnan(amount)) AS zero_filled
+FROM features GROUP BY 1"""

@@ -134,3 +134,60 @@ def resume_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     """The messages a restarted scoring stream processes, by batch, replays marked."""
     commits = T.stream_commits(spark, base_dir)
     return restart_plan(unique_positions(spark, base_dir), commits)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the jobs
+_POSITIONS = "pos AS (SELECT DISTINCT topic, msg_partition, msg_offset FROM payment_messages)"
+_IN_RANGE = """m AS (
+  SELECT c.batch_id, p.msg_partition, p.msg_offset, c.commit_ts IS NOT NULL AS committed
+  FROM pos p JOIN stream_commits c ON p.topic = c.topic AND p.msg_partition = c.msg_partition
+   AND p.msg_offset >= c.start_offset AND p.msg_offset < c.end_offset)"""
+
+MESSAGES_BY_BATCH_SQL = f"""WITH {_POSITIONS}, {_IN_RANGE}
+SELECT batch_id, msg_partition, msg_offset, committed,
+       row_number() OVER (ORDER BY batch_id, msg_partition, msg_offset) AS arrival_rank FROM m"""
+
+BATCH_ROW_COUNTS_SQL = f"""WITH {_POSITIONS}, {_IN_RANGE},
+cnt AS (SELECT batch_id, count(*) AS messages FROM m GROUP BY 1),
+b AS (SELECT batch_id, CAST(sum(end_offset - start_offset) AS BIGINT) AS planned_offsets,
+             bool_or(commit_ts IS NOT NULL) AS committed FROM stream_commits GROUP BY 1)
+SELECT b.batch_id, coalesce(cnt.messages, 0) AS messages, planned_offsets,
+       coalesce(cnt.messages, 0) = 0 AS skipped, committed
+FROM b LEFT JOIN cnt USING (batch_id)"""
+
+CONSUMER_LAG_SQL = """WITH pos AS (
+  SELECT DISTINCT topic, msg_partition, msg_offset, timezone('UTC', broker_ts) AS broker_ts FROM payment_messages),
+co AS (SELECT topic, msg_partition, arg_max(end_offset, batch_id) AS committed_offset
+       FROM stream_commits WHERE commit_ts IS NOT NULL GROUP BY ALL)
+SELECT p.topic, p.msg_partition, max(p.msg_offset) + 1 AS log_end_offset, any_value(co.committed_offset) AS committed_offset,
+       count(*) FILTER (WHERE co.committed_offset IS NULL OR p.msg_offset >= co.committed_offset) AS lag_messages,
+       min(p.broker_ts) FILTER (WHERE co.committed_offset IS NULL OR p.msg_offset >= co.committed_offset)
+         AS oldest_pending_ts
+FROM pos p LEFT JOIN co ON p.topic = co.topic AND p.msg_partition = co.msg_partition GROUP BY p.topic, p.msg_partition"""
+
+RESUME_AFTER_STOP_SQL = f"""WITH {_POSITIONS},
+l AS (SELECT * FROM stream_commits WHERE batch_id = (SELECT max(batch_id) FROM stream_commits))
+SELECT l.batch_id, p.msg_partition, p.msg_offset, true AS replayed
+FROM pos p JOIN l ON p.topic = l.topic AND p.msg_partition = l.msg_partition
+WHERE l.commit_ts IS NULL AND p.msg_offset >= l.start_offset AND p.msg_offset < l.end_offset
+UNION ALL
+SELECT l.batch_id + 1, p.msg_partition, p.msg_offset, false
+FROM pos p JOIN l ON p.topic = l.topic AND p.msg_partition = l.msg_partition
+WHERE p.msg_offset >= l.end_offset"""
+
+COMMIT_LOG_GAPS_SQL = """WITH w AS (
+  SELECT *, lag(end_offset) OVER (PARTITION BY topic, msg_partition ORDER BY batch_id) AS prev_end,
+            lag(commit_ts IS NULL) OVER (PARTITION BY topic, msg_partition ORDER BY batch_id) AS prev_open
+  FROM stream_commits),
+expected AS (
+  SELECT p.topic, p.msg_partition, unnest(range(0, t.top + 1)) AS batch_id
+  FROM (SELECT DISTINCT topic, msg_partition FROM stream_commits) p,
+       (SELECT max(batch_id) AS top FROM stream_commits) t)
+SELECT topic, msg_partition, batch_id, 'reversed_range' AS problem, start_offset, end_offset FROM w WHERE end_offset < start_offset
+UNION ALL SELECT topic, msg_partition, batch_id, 'gap', start_offset, end_offset FROM w WHERE start_offset > prev_end
+UNION ALL SELECT topic, msg_partition, batch_id, 'overlap', start_offset, end_offset FROM w WHERE start_offset < prev_end
+UNION ALL SELECT topic, msg_partition, batch_id, 'commit_after_uncommitted', start_offset, end_offset FROM w
+  WHERE commit_ts IS NOT NULL AND prev_open
+UNION ALL SELECT e.topic, e.msg_partition, e.batch_id, 'missing_batch', NULL, NULL FROM expected e
+  WHERE NOT EXISTS (SELECT 1 FROM stream_commits c WHERE c.topic = e.topic AND c.msg_partition = e.msg_partition
+                    AND c.batch_id = e.batch_id)"""
