@@ -185,6 +185,14 @@ def formatted_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
         "alarm")
 
 
+FORMATTED_KPIS_SQL = f"""WITH {AUDIT_CTE}, k AS (SELECT {_KPI_SQL} FROM audit)
+SELECT format('{{:,}}', total_tx) AS tx_text, '$' || format('{{:,.2f}}', total_volume) AS volume_text,
+       CASE WHEN total_tx > 0 THEN format('{{:,.2f}}', round(CAST({_RATE_SQL} AS DECIMAL(38,10)), 2)) || '%' END
+         AS rate_text,
+       coalesce({_RATE_SQL} > 10, false) AS alarm
+FROM k"""
+
+
 def confusion_matrix(spark: SparkSession, base_dir: str, pair: str | None = None) -> DataFrame:
     """Verdicts against injected labels: tp, fp, tn, fn."""
     return A.confusion(A.filter_pair(_audit(spark, base_dir), pair))
@@ -464,6 +472,15 @@ def audit_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select("transaction_id", "batch_id", line.alias("line"))
 
 
+AUDIT_LOG_LINES_SQL = """SELECT transaction_id, batch_id,
+  CASE WHEN is_synthetic_fraud THEN '[FRAUD]' ELSE '[NORMAL]' END || ' TX: ' || coalesce(left(transaction_id, 8), '')
+  || ' | Sender: ' || coalesce(sender_id, '') || ' | Amount: '
+  || printf('%9s', CASE WHEN amount IS NULL OR isnan(amount) THEN 'n/a'
+                        ELSE format('{:,.2f}', round(CAST(amount AS DECIMAL(38,10)), 2)) END)
+  || ' | Pair: ' || coalesce(currency_pair, '') AS line
+FROM scored_payments"""
+
+
 def publish_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each audit payment as one unkeyed JSON message (msg_key null, value text)."""
     df = T.scored_payments(spark, base_dir)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from paysentry.functions.payload import PAYMENT_FIELDS
 from paysentry.operators import messages as M
+from paysentry.plans.topic_reports import PARSED_CTE
 from paysentry.session import scratch_path
 from paysentry.sources import tables as T
 from paysentry.sources.audit_sink import write_partitions
@@ -50,3 +51,11 @@ def land_parsed_payments(spark: SparkSession, base_dir: str, target: str | None
     target = target or _run_folder(spark, "landed-payments", base_dir)
     land(T.payment_messages(spark, base_dir), target)
     return spark.read.parquet(target).select(*LANDED_COLUMNS)
+
+
+# The landed table in DuckDB SQL over the topic.
+LAND_PARSED_PAYMENTS_SQL = f"""WITH {PARSED_CTE}
+SELECT topic, msg_partition, msg_offset, timezone('UTC', broker_ts) AS broker_ts,
+       CAST(timezone('UTC', broker_ts) AS DATE) AS broker_date, transaction_id, sender_id, receiver_id, amount,
+       currency_pair, merchant_category, "timestamp", is_synthetic_fraud, payload_ok
+FROM uparsed"""

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from paysentry.functions.payload import PAYMENT_FIELDS
+from paysentry.plans.audit_reports import AUDIT_CTE
 from paysentry.plans.topic_reports import read_topic_payloads
 from paysentry.session import scratch_path
 from paysentry.sources import tables as T
@@ -74,3 +75,25 @@ def stream_alert_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/sink").select("event_ts", "transaction_id", "sender_id", "amount",
                                                     "currency_pair", "merchant_category", "batch_id")
 
+
+
+# ---------------------------------------------------------------- DuckDB statements of the final results
+READ_TOPIC_STREAM_SQL = """SELECT DISTINCT topic, msg_partition, msg_offset, timezone('UTC', broker_ts) AS broker_ts,
+       CASE WHEN value IS NULL THEN NULL ELSE try(decode(value)) END AS json_payload
+FROM payment_messages"""
+
+STREAM_RUNNING_KPIS_SQL = f"""WITH {AUDIT_CTE}, g AS (
+  SELECT 'all' AS scope, CAST(NULL AS VARCHAR) AS currency_pair, count(*) AS total_tx,
+         CAST(coalesce(sum(round(CAST(amount AS DECIMAL(38,10)), 2)), 0) AS DECIMAL(20,2)) AS total_volume,
+         count(*) FILTER (WHERE prediction_ml = -1) AS flagged_tx FROM audit
+  UNION ALL
+  SELECT 'pair', currency_pair, count(*),
+         CAST(coalesce(sum(round(CAST(amount AS DECIMAL(38,10)), 2)), 0) AS DECIMAL(20,2)),
+         count(*) FILTER (WHERE prediction_ml = -1) FROM audit GROUP BY currency_pair)
+SELECT scope, currency_pair, total_tx, total_volume, flagged_tx,
+       CAST(flagged_tx AS DOUBLE) / NULLIF(total_tx, 0) * 100 AS fraud_rate_pct,
+       coalesce(CAST(flagged_tx AS DOUBLE) / NULLIF(total_tx, 0) * 100 > 10, false) AS alarm FROM g"""
+
+STREAM_ALERT_FEED_SQL = f"""WITH {AUDIT_CTE}
+SELECT event_ts, transaction_id, sender_id, amount, currency_pair, merchant_category, batch_id
+FROM audit WHERE prediction_ml = -1"""

@@ -21,3 +21,13 @@ def test_job_matches_sql(spark, data_root, folder, mod, job):
     base = os.path.join(data_root, folder)
     ok, msg = compare(getattr(mod, job)(spark, base), duck(base), getattr(mod, job.upper() + "_SQL"))
     assert ok, msg
+
+
+@pytest.mark.parametrize("job", ["land_parsed_payments", "read_topic_stream", "stream_running_kpis",
+                                 "stream_alert_feed"])
+def test_landing_and_stream_results_match_sql(spark, data_root, job):
+    from paysentry.plans import landing, streaming_jobs
+    mod = landing if job == "land_parsed_payments" else streaming_jobs
+    base = os.path.join(data_root, "odd")
+    ok, msg = compare(getattr(mod, job)(spark, base), duck(base), getattr(mod, job.upper() + "_SQL"))
+    assert ok, msg
