@@ -14,8 +14,9 @@ select over an order-preserving 64-bit key of each double:
    further, four times in all; the last level yields the value itself.
 
 A group holding a third of all rows is spread over every task by the partial
-aggregations; no step sorts or buffers a whole group. The keyed rows are
-written once to the checkpoint folder because the four levels read them.
+aggregations; no step sorts or buffers a whole group. The small target table
+of each level is written to the checkpoint folder, so the next level's plan
+does not repeat the earlier ones.
 """
 
 from __future__ import annotations
@@ -81,8 +82,8 @@ def exact_percentiles(df: DataFrame, by: list[str], value_col: str, probs: list[
     value = F.col(value_col)
     gk = F.to_json(F.struct(*[F.col(c) for c in by])) if by else F.lit("{}")
     keyed = df.where(value.isNotNull() & ~F.isnan(value))
-    keyed = materialize(keyed.select(gk.alias("_gk"), *by, value.cast("double").alias("_v"),
-                                     order_key(value.cast("double")).alias("_key")))
+    keyed = keyed.select(gk.alias("_gk"), *by, value.cast("double").alias("_v"),
+                         order_key(value.cast("double")).alias("_key"))
     sizes = keyed.groupBy(*gby).agg(F.count(F.lit(1)).alias(count_name), *[F.first(c).alias(c) for c in by])
     keyed = keyed.select("_gk", "_v", "_key")
     # Target ranks: lo and lo + 1 (capped) of every probability.
