@@ -8,6 +8,8 @@ from measured sizes.
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import os
 import tempfile
 import uuid
@@ -71,6 +73,24 @@ def reuse(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+_SCRATCH = contextvars.ContextVar("paysentry_scratch", default=None)
+
+
+@contextlib.contextmanager
+def scratch_scope(root: str):
+    """Within the block, `materialize` writes to numbered folders under `root`.
+
+    A long-running job (one micro-batch after another) reuses the same folders:
+    each write replaces the folder the previous batch wrote there, so disk use
+    stays bounded. Callers own `root`; nothing outside it is touched.
+    """
+    token = _SCRATCH.set([root, 0])
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(token)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a frame as Parquet under the shared checkpoint folder and continue from the copy.
 
@@ -82,6 +102,12 @@ def materialize(df: DataFrame) -> DataFrame:
     second time to write its files).
     """
     spark = df.sparkSession
-    path = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
-    df.write.parquet(path)
+    scope = _SCRATCH.get()
+    if scope is None:
+        path = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+        df.write.parquet(path)
+    else:
+        path = os.path.join(scope[0], str(scope[1]))
+        scope[1] += 1
+        df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -28,7 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from paysentry.functions.payload import PAYMENT_FIELDS, with_parsed_payload
 from paysentry.operators.batches import DEFAULT_CONTEXT_ROWS
 from paysentry.plans.detector import CTX, score_contexts
-from paysentry.session import materialize
+from paysentry.session import materialize, scratch_scope
 from paysentry.sources.audit_sink import write_batch, write_partitions
 
 # Columns kept in a context snapshot: identity, arrival order and model inputs.
@@ -64,9 +64,14 @@ class ContextBatchScorer:
         return earlier.where(F.col("snap_batch") == F.lit(newest)).select(*SNAPSHOT_COLUMNS)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
         if batch_df.isEmpty():
             return
+        # Intermediate tables of a batch replace those of the previous batch.
+        with scratch_scope(f"{self.state_path.rstrip('/')}_work"):
+            self.score_batch(batch_df, batch_id)
+
+    def score_batch(self, batch_df: DataFrame, batch_id: int) -> None:
+        spark = batch_df.sparkSession
         batch = with_parsed_payload(batch_df).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         batch = materialize(batch.select("msg_partition", "msg_offset", "batch_id", *PAYMENT_FIELDS))
         size = batch.count()
