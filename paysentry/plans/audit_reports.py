@@ -356,7 +356,7 @@ def route_risk_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum(cents(F.col("amount"))).alias("volume"),
         F.count_if(A.is_flagged()).alias("flagged_tx"),
         F.count_if(F.col("is_synthetic_fraud") == F.lit(True)).alias("labelled_tx"))
-    # The route list is a fixed reference table (one row per route).
+    # The route list is a small fixed lookup table (one row per route).
     routes = F.broadcast(T.fx_routes(spark, base_dir).select("route", "risk_tier"))
     mapped = per_text.withColumn("norm", normalize_route(F.col("currency_pair"))).join(
         routes, F.col("norm") == F.col("route"), "left")

@@ -5,7 +5,7 @@ max(n, size of b) messages in arrival order (batch, msg_partition, msg_offset),
 b included. A forest is fitted on the context and only b's messages get their
 verdicts, which are written to the audit table's partition batch_id = b.
 
-State lives in files, not in the driver:
+State lives in files, not in the Spark driver's memory:
 
 * the context snapshot after batch b (its last n messages) is written to
   `state_path/snap_batch=b`; batch b reads the newest snapshot before b, so a

@@ -15,6 +15,7 @@ def test_append_then_scan_and_merge_replays(spark):
     url = "jdbc:derby:memory:paysentry_audit;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     t1, t2 = dt.datetime(2026, 3, 2, 1), dt.datetime(2026, 3, 2, 2)
+    # Audit rows made up for the test: batch 0 written twice with different verdicts.
     first = spark.createDataFrame([("a", 10.0, "EUR/USD", 1, 0, t1), ("b", 20.0, None, -1, 0, t1),
                                    ("c", None, "GBP/USD", 1, 1, t1)], DDL)
     replay = spark.createDataFrame([("a", 10.0, "EUR/USD", -1, 0, t2), ("b", 20.0, None, -1, 0, t2)], DDL)

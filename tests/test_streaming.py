@@ -21,6 +21,7 @@ N = 30
 
 
 def _batch_file(spark, folder, batch, start_offset, size, seed):
+    """Write one file of topic messages; the payments are made up for the test."""
     rng = np.random.default_rng(seed)
     rows = []
     for i in range(size):
