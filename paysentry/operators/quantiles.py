@@ -14,9 +14,9 @@ select over an order-preserving 64-bit key of each double:
    further, four times in all; the last level yields the value itself.
 
 A group holding a third of all rows is spread over every task by the partial
-aggregations; no step sorts or buffers a whole group. The small target table
-of each level is written to the checkpoint folder, so the next level's plan
-does not repeat the earlier ones.
+aggregations; no step sorts or buffers a whole group. The keyed rows and the
+small target table of each level are written to the checkpoint folder, so
+the levels neither recompute keys nor repeat earlier levels' plans.
 """
 
 from __future__ import annotations
@@ -70,20 +70,40 @@ def _prefix(key: F.Column, level: int) -> F.Column:
     return F.shiftrightunsigned(key, 64 - DIGIT_BITS * level)
 
 
+# Largest group whose distinct values may meet in one task (Spark's `percentile`).
+IN_TASK_GROUP_LIMIT = 1_000_000
+
+
 def exact_percentiles(df: DataFrame, by: list[str], value_col: str, probs: list[float],
-                      names: list[str], count_name: str = "n") -> DataFrame:
+                      names: list[str], count_name: str = "n",
+                      in_task_limit: int = IN_TASK_GROUP_LIMIT) -> DataFrame:
     """One row per group with `count_name` and one column per probability.
 
     Rows whose value is null or NaN are ignored; groups without values are absent.
+    When every group has at most `in_task_limit` rows (checked with one small
+    aggregate), Spark's exact `percentile` does it in a single aggregation;
+    otherwise the radix select below keeps every group's state bounded.
     """
+    value = F.col(value_col)
+    kept = df.where(value.isNotNull() & ~F.isnan(value))
+    grouped = kept.groupBy(*by) if by else kept.groupBy()
+    largest = grouped.agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is not None and largest <= in_task_limit:
+        pct = F.percentile(value, F.array(*[F.lit(float(p)) for p in probs]))
+        out = grouped.agg(F.count(F.lit(1)).alias(count_name), pct.alias("_pct"))
+        return out.select(*by, count_name, *[F.col("_pct")[i].alias(n) for i, n in enumerate(names)])
+    return _radix_percentiles(kept, by, value_col, probs, names, count_name)
+
+
+def _radix_percentiles(kept: DataFrame, by: list[str], value_col: str, probs: list[float],
+                       names: list[str], count_name: str) -> DataFrame:
     # Groups are keyed by the JSON text of their key columns: exact, and a null
     # key stays a group of its own in the equi-joins below.
     gby = ["_gk"]
     value = F.col(value_col)
     gk = F.to_json(F.struct(*[F.col(c) for c in by])) if by else F.lit("{}")
-    keyed = df.where(value.isNotNull() & ~F.isnan(value))
-    keyed = keyed.select(gk.alias("_gk"), *by, value.cast("double").alias("_v"),
-                         order_key(value.cast("double")).alias("_key"))
+    keyed = materialize(kept.select(gk.alias("_gk"), *by, value.cast("double").alias("_v"),
+                                    order_key(value.cast("double")).alias("_key")))
     sizes = keyed.groupBy(*gby).agg(F.count(F.lit(1)).alias(count_name), *[F.first(c).alias(c) for c in by])
     keyed = keyed.select("_gk", "_v", "_key")
     # Target ranks: lo and lo + 1 (capped) of every probability.

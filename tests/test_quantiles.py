@@ -23,16 +23,18 @@ def test_matches_numpy_on_awkward_values(spark):
     rows = [(g, float(v)) for g, vals in groups.items() for v in vals] + [(1, None), (2, float("nan"))]
     df = spark.createDataFrame(pd.DataFrame(rows, columns=["g", "v"])).repartition(5)
     names = [f"p{i}" for i in range(len(PROBS))]
-    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", PROBS, names).collect()}
-    for g, vals in groups.items():
-        assert got[g]["n"] == len(vals)
-        want = np.percentile(vals, [p * 100 for p in PROBS], method="linear")
-        for name, w in zip(names, want):
-            assert np.isclose(got[g][name], w, rtol=1e-12, atol=0), (g, name, got[g][name], w)
+    for limit in (0, 10**6):  # radix select, then the single-aggregation path
+        got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", PROBS, names, in_task_limit=limit).collect()}
+        for g, vals in groups.items():
+            assert got[g]["n"] == len(vals)
+            want = np.percentile(vals, [p * 100 for p in PROBS], method="linear")
+            for name, w in zip(names, want):
+                assert np.isclose(got[g][name], w, rtol=1e-12, atol=0), (limit, g, name, got[g][name], w)
 
 
 def test_without_groups(spark):
     vals = np.arange(1, 1001, dtype=float)[::-1]
     df = spark.createDataFrame(pd.DataFrame({"v": vals}))
-    r = exact_percentiles(df, [], "v", [0.95], ["t"]).first()
-    assert r["n"] == 1000 and r["t"] == np.percentile(vals, 95)
+    for limit in (0, 10**6):
+        r = exact_percentiles(df, [], "v", [0.95], ["t"], in_task_limit=limit).first()
+        assert r["n"] == 1000 and r["t"] == np.percentile(vals, 95)
