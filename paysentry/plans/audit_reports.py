@@ -417,6 +417,35 @@ JOIN (SELECT batch_id, max(written_at) AS written_at FROM scored_payments GROUP
   ON s.batch_id = l.batch_id AND s.written_at = l.written_at"""
 
 
+def flag_rate_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flag rate of each scored micro-batch, from its latest write, with its write count.
+
+    A detector that flags the top 5% of every context flags far more than 5%
+    of a batch when the batch is a small part of its context; this view shows
+    it per batch, next to the labelled rows.
+    """
+    scored = T.scored_payments(spark, base_dir)
+    writes = scored.groupBy("batch_id").agg(F.count_distinct("written_at").alias("writes"))
+    latest = A.latest_writes(scored)
+    out = latest.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("total_tx"), F.count_if(A.is_flagged()).alias("flagged_tx"),
+        F.count_if(F.col("is_synthetic_fraud") == F.lit(True)).alias("labelled_tx"))
+    out = out.withColumn("fraud_rate_pct", A.fraud_rate()).join(writes, on="batch_id")
+    return out.select("batch_id", "total_tx", "flagged_tx", "labelled_tx", "fraud_rate_pct", "writes")
+
+
+FLAG_RATE_BY_BATCH_SQL = """WITH l AS (
+  SELECT s.* FROM scored_payments s
+  JOIN (SELECT batch_id, max(written_at) AS written_at FROM scored_payments GROUP BY 1) m
+    ON s.batch_id = m.batch_id AND s.written_at = m.written_at),
+k AS (SELECT batch_id, count(*) AS total_tx, count(*) FILTER (WHERE prediction_ml = -1) AS flagged_tx,
+             count(*) FILTER (WHERE is_synthetic_fraud) AS labelled_tx FROM l GROUP BY 1),
+w AS (SELECT batch_id, count(DISTINCT written_at) AS writes FROM scored_payments GROUP BY 1)
+SELECT batch_id, total_tx, flagged_tx, labelled_tx,
+       CAST(flagged_tx AS DOUBLE) / NULLIF(total_tx, 0) * 100 AS fraud_rate_pct, writes
+FROM k JOIN w USING (batch_id)"""
+
+
 # ---------------------------------------------------------------- dashboard snapshot
 
 def _pair_figures(df: DataFrame) -> DataFrame:
