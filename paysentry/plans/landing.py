@@ -9,7 +9,7 @@ written to a quarantine side table for the operators.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,14 +41,13 @@ def write_quarantine(messages: DataFrame, target: str) -> None:
     write_partitions(M.quarantine(messages), target, ["reason"])
 
 
-def _run_folder(spark: SparkSession, job: str, base_dir: str) -> str:
-    tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
-    return scratch_path(spark, f"{job}-{tag}")
-
-
 def land_parsed_payments(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Land the topic under `target` (default: a folder in the checkpoint area) and read it back."""
-    target = target or _run_folder(spark, "landed-payments", base_dir)
+    """Land the topic under `target` and read it back.
+
+    Without a target the table goes to a new folder of the checkpoint area.
+    Landing again into the same target replaces only the broker dates written.
+    """
+    target = target or scratch_path(spark, f"landed-payments-{uuid.uuid4().hex[:12]}")
     land(T.payment_messages(spark, base_dir), target)
     return spark.read.parquet(target).select(*LANDED_COLUMNS)
 

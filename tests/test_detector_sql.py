@@ -31,3 +31,13 @@ def test_landing_and_stream_results_match_sql(spark, data_root, job):
     base = os.path.join(data_root, "odd")
     ok, msg = compare(getattr(mod, job)(spark, base), duck(base), getattr(mod, job.upper() + "_SQL"))
     assert ok, msg
+
+
+def test_landing_twice_into_one_target_keeps_the_rows(spark, data_root, tmp_dir):
+    from paysentry.plans import landing
+    base = os.path.join(data_root, "odd")
+    target = os.path.join(tmp_dir, "landed")
+    first = landing.land_parsed_payments(spark, base, target).count()
+    again = landing.land_parsed_payments(spark, base, target)
+    assert again.count() == first
+    assert again.select("topic", "msg_partition", "msg_offset").distinct().count() == first
