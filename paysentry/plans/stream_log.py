@@ -64,14 +64,24 @@ def commit_log_findings(commits: DataFrame) -> DataFrame:
     overlap = finding(F.col("start_offset") < F.col("_prev_end"), "overlap")
     late_commit = finding(F.col("commit_ts").isNotNull() & F.coalesce(F.col("_prev_open"), F.lit(False)),
                           "commit_after_uncommitted")
+    # Missing batches come from holes between a partition's consecutive batch
+    # ids (and before its first or after its last, up to the log's highest id),
+    # so the work grows with the findings, not with partitions x batches.
     top = commits.agg(F.max("batch_id").alias("_top"))
-    parts = commits.select("topic", "msg_partition").distinct().crossJoin(F.broadcast(top))
-    expected = parts.select("topic", "msg_partition",
-                            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_top"))).alias("batch_id"))
-    missing = (expected.join(commits.select(*cols), on=cols, how="left_anti")
-                       .select(*cols, F.lit("missing_batch").alias("problem"),
-                               F.lit(None).cast("bigint").alias("start_offset"),
-                               F.lit(None).cast("bigint").alias("end_offset")))
+    ids = commits.select("topic", "msg_partition", "batch_id").distinct()
+    ids = ids.withColumn("_prev", F.lag("batch_id").over(part))
+    holes = ids.select("topic", "msg_partition",
+                       F.coalesce(F.col("_prev") + 1, F.lit(0).cast("bigint")).alias("_from"),
+                       (F.col("batch_id") - 1).alias("_to"))
+    last = ids.groupBy("topic", "msg_partition").agg(F.max("batch_id").alias("_last")).crossJoin(
+        F.broadcast(top)).select("topic", "msg_partition", (F.col("_last") + 1).alias("_from"),
+                                 F.col("_top").alias("_to"))
+    holes = holes.unionByName(last).where(F.col("_to") >= F.col("_from"))
+    missing = holes.select("topic", "msg_partition",
+                           F.explode(F.sequence(F.col("_from"), F.col("_to"))).alias("batch_id"),
+                           F.lit("missing_batch").alias("problem"),
+                           F.lit(None).cast("bigint").alias("start_offset"),
+                           F.lit(None).cast("bigint").alias("end_offset"))
     return reversed_.unionByName(gap).unionByName(overlap).unionByName(late_commit).unionByName(missing)
 
 

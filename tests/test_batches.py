@@ -135,3 +135,14 @@ def test_scoring_refuses_a_dirty_log(spark, data_root):
     with pytest.raises(OffsetLogError):
         score_batch_in_context(spark, odd)
     assert score_batch_in_context(spark, odd, validate_log=False).count() > 0
+
+
+def test_missing_batches_at_both_ends_and_inside(spark):
+    ranges, _ = _scenario()
+    top = max(ranges)
+    rows = [r for r in _log(ranges)
+            if not ((r[0] == 0 and r[2] == 2) or (r[0] == top and r[2] == 0) or (r[0] in (3, 4) and r[2] == 1))]
+    found = {(r["msg_partition"], r["batch_id"]) for r in
+             commit_log_findings(spark.createDataFrame(rows, COMMITS_DDL)).collect()
+             if r["problem"] == "missing_batch"}
+    assert found == {(2, 0), (0, top), (1, 3), (1, 4)}
