@@ -14,7 +14,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects; callers may override any of them.
@@ -64,15 +63,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), name)
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Keep a frame that later steps read several times (in memory, spilling to disk).
-
-    Lost blocks are recomputed from the frame's lineage, so an executor loss
-    costs time, not results.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 _SCRATCH = contextvars.ContextVar("paysentry_scratch", default=None)
 
 

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from paysentry.operators import batches as B
 from paysentry.plans.stream_log import commit_log_findings, restart_plan

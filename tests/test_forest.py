@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from paysentry.operators import features as FE
 from paysentry.operators import forest as FO
