@@ -83,3 +83,16 @@ def test_pair_codes_and_standardization(spark):
     g1 = f[f["grp"] == 1]
     assert abs(g1["z_amount"].mean()) < 1e-12 and abs(g1["z_amount"].std(ddof=0) - 1) < 1e-12
     assert f.loc[6, "z_amount"] == 0.0 and f.loc[6, "z_pair"] == 0.0
+
+
+def test_whole_history_detector_catches_injected_huge_amounts(spark, sf001):
+    from paysentry.plans import detector as D
+    from paysentry.plans.topic_reports import inject_anomalies
+    from paysentry.sources import tables as T
+    ranked = D.committed_messages(spark, sf001, ["transaction_id", "amount", "currency_pair"])
+    injected = inject_anomalies(ranked, T.fx_routes(spark, sf001))
+    pred = D._whole_history(injected, ["is_synthetic_fraud", "amount"]).toPandas()
+    huge = pred[pred["is_synthetic_fraud"] & (pred["amount"] >= 500_000)]
+    assert len(huge) > 50
+    assert (huge["prediction_ml"] == -1).mean() >= 0.8
+    assert (pred["prediction_ml"] == -1).sum() <= len(pred) - 1 - int(0.95 * (len(pred) - 1))

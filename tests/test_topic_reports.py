@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import math
 import os
+from bisect import bisect_left, bisect_right
 
 import pandas as pd
 import pytest
@@ -98,3 +100,37 @@ def test_job_matches_sql(spark, data_root, folder, job):
     base = os.path.join(data_root, folder)
     ok, msg = compare(getattr(R, job)(spark, base), duck(base), getattr(R, job.upper() + "_SQL"))
     assert ok, msg
+
+
+def test_approx_distincts_within_five_percent(spark, sf001):
+    from oracle import duck
+    got = {r["broker_day"]: r for r in R.approx_distinct_counterparties_per_day(spark, sf001).collect()}
+    exact = duck(sf001).execute(f"""WITH {R.PARSED_CTE}
+        SELECT CAST(timezone('UTC', broker_ts) AS DATE) d, count(*), count(DISTINCT sender_id),
+               count(DISTINCT receiver_id) FROM uparsed GROUP BY 1""").fetchall()
+    assert len(exact) == len(got)
+    for day, n, senders, receivers in exact:
+        r = got[day]
+        assert r["payments"] == n
+        assert abs(r["senders"] - senders) <= 0.05 * senders
+        assert abs(r["receivers"] - receivers) <= 0.05 * receivers
+
+
+def test_approx_quantiles_within_one_percent_of_rank(spark, sf001):
+    from oracle import duck
+    got = {r["currency_pair"]: r for r in R.approx_amount_quantiles_by_pair(spark, sf001).collect()}
+    rows = duck(sf001).execute(f"""WITH {R.PARSED_CTE}
+        SELECT currency_pair, list(amount ORDER BY amount) FROM uparsed
+        WHERE amount IS NOT NULL AND NOT isnan(amount) GROUP BY 1""").fetchall()
+    for pair, values in rows:
+        n = len(values)
+        r = got[pair]
+        assert r["payments"] == n
+        for p, name in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            lo = bisect_left(values, r[name])
+            hi = bisect_right(values, r[name]) - 1
+            # The value's ranks [lo, hi] must meet the band of ranks around p(n - 1)
+            # (rounded outwards, since a small group has no element within 1% of n).
+            target, slack = p * (n - 1), 0.01 * n
+            assert lo <= math.ceil(target + slack) and hi >= math.floor(target - slack), (pair, name)
+
