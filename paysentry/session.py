@@ -43,15 +43,18 @@ def build_session(master: str | None = None, app_name: str = "paysentry",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    A cluster names it in `spark.checkpoint.dir`; that value is always used.
-    Only when it is unset (a local run or a test) is a fresh local folder made
-    and recorded in the session, so later calls agree.
+    A cluster names it in `spark.checkpoint.dir`; that value is always used,
+    and a cluster session without it is an error. Only a local session (a
+    test or a laptop) without it gets a fresh local folder, recorded in the
+    session so later calls agree.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="paysentry-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
