@@ -169,8 +169,8 @@ def score_history_by_batch(spark: SparkSession, base_dir: str, n: int = B.DEFAUL
                            validate_log: bool = True) -> DataFrame:
     """Every committed message scored against its own batch's sliding context, as the stream would.
 
-    Refuses to run (OffsetLogError) when the offset log has gaps, overlaps,
-    missing batches or out-of-order commits, unless `validate_log` is False.
+    Refuses to run (OffsetLogError) when the offset log has reversed ranges,
+    gaps, overlaps or missing batches, unless `validate_log` is False.
     """
     ranked = committed_messages(spark, base_dir, PAYMENT_FIELDS, validate=validate_log)
     members = B.sliding_membership(ranked.select(*MODEL_INPUTS), n)
@@ -182,7 +182,7 @@ def score_batch_in_context(spark: SparkSession, base_dir: str, n: int = B.DEFAUL
                            validate_log: bool = True) -> DataFrame:
     """Verdicts for the newest non-empty committed batch, fitted on its context, batch included.
 
-    Refuses to run when the offset log has findings, unless `validate_log` is False.
+    Refuses to run when the offset log's ranges are inconsistent, unless `validate_log` is False.
     """
     ranked = committed_messages(spark, base_dir, PAYMENT_FIELDS, validate=validate_log)
     summary = B.batch_summary(ranked)

@@ -94,9 +94,14 @@ class OffsetLogError(RuntimeError):
     """The offset log has gaps, overlaps or missing batches; scoring must not start."""
 
 
-def require_clean_log(commits: DataFrame) -> None:
-    """Raise before any scoring when the offset log has findings (one small query on the log)."""
-    bad = commit_log_findings(commits).limit(5).collect()
+# Findings that make the batch of a message ambiguous or lose messages. A commit
+# after an uncommitted batch does not: uncommitted rows are simply not scored.
+FATAL_FINDINGS = ("reversed_range", "gap", "overlap", "missing_batch")
+
+
+def require_clean_log(commits: DataFrame, fatal: tuple[str, ...] = FATAL_FINDINGS) -> None:
+    """Raise before any scoring when the offset log has fatal findings (one small query on the log)."""
+    bad = commit_log_findings(commits).where(F.col("problem").isin(*fatal)).limit(5).collect()
     if bad:
         raise OffsetLogError(f"offset log has {len(bad)}+ findings, first: {bad[0].asDict()}")
 

@@ -121,19 +121,17 @@ def test_restart_replays_open_batch_then_reads_to_the_end(spark):
     assert got2 == {False}
 
 
-def test_scoring_refuses_a_dirty_log(spark, data_root):
-    import os
-
+def test_scoring_refuses_a_log_with_inconsistent_ranges(spark):
     import pytest
 
-    from paysentry.plans.detector import score_batch_in_context
-    from paysentry.plans.stream_log import OffsetLogError, commit_log_gaps
-    odd = os.path.join(data_root, "odd")
-    if commit_log_gaps(spark, odd).count() == 0:
-        pytest.skip("odd offset log is clean")
+    from paysentry.plans.stream_log import OffsetLogError, require_clean_log
+    ranges, _ = _scenario()
+    clean = spark.createDataFrame(_log(ranges, uncommitted={3}), COMMITS_DDL)
+    require_clean_log(clean)  # a commit after an uncommitted batch is reported, not fatal
+    rows = [(r[0], r[1], r[2], r[3] + (1 if (r[0], r[2]) == (2, 0) else 0), r[4], r[5], r[6])
+            for r in _log(ranges)]
     with pytest.raises(OffsetLogError):
-        score_batch_in_context(spark, odd)
-    assert score_batch_in_context(spark, odd, validate_log=False).count() > 0
+        require_clean_log(spark.createDataFrame(rows, COMMITS_DDL))
 
 
 def test_missing_batches_at_both_ends_and_inside(spark):
