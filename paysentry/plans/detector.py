@@ -10,7 +10,7 @@ features, forests, scores and thresholds are computed per context in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions.payload import PAYMENT_FIELDS
@@ -110,6 +110,27 @@ def context_moments_per_batch(spark: SparkSession, base_dir: str,
         F.count_if(F.col("amount").isNull() | F.isnan("amount")).alias("zero_filled"))
 
 
+def context_drift_alerts(spark: SparkSession, base_dir: str, n: int = B.DEFAULT_CONTEXT_ROWS,
+                         limit: float = 3.0) -> DataFrame:
+    """Contexts whose mean amount moved more than `limit` deviations from the previous context.
+
+    The detector refits on every context, so a shift in the context's amount
+    distribution silently moves what counts as anomalous. drift is
+    |mean - previous mean| / previous deviation (null when that deviation is 0
+    or there is no previous context); alert is drift > limit. The window runs
+    over the per-context summary (one row per micro-batch).
+    """
+    moments = context_moments_per_batch(spark, base_dir, n)
+    prev = Window.orderBy(CTX)
+    df = (moments.withColumn("prev_context_batch_id", F.lag(CTX).over(prev))
+                 .withColumn("prev_mean_amount", F.lag("mean_amount").over(prev))
+                 .withColumn("_prev_sd", F.lag("sd_amount").over(prev)))
+    drift = F.try_divide(F.abs(F.col("mean_amount") - F.col("prev_mean_amount")),
+                         F.when(F.col("_prev_sd") > 0, F.col("_prev_sd")))
+    return df.select(CTX, "prev_context_batch_id", "row_count", "mean_amount", "prev_mean_amount",
+                     drift.alias("drift"), F.coalesce(drift > F.lit(float(limit)), F.lit(False)).alias("alert"))
+
+
 # ---------------------------------------------------------------- forest on the latest context
 
 def _latest_detection(spark: SparkSession, base_dir: str, n: int) -> dict[str, DataFrame]:
@@ -287,3 +308,14 @@ SELECT context_batch_id, count(*) AS row_count, avg(amount_feature) AS mean_amou
        count(DISTINCT currency_pair) AS distinct_pairs, count(*) FILTER (WHERE currency_pair IS NULL) AS null_pairs,
        count(*) FILTER (WHERE amount IS NULL OR isnan(amount)) AS zero_filled
 FROM features GROUP BY 1"""
+
+CONTEXT_DRIFT_ALERTS_SQL = f"""WITH {PARSED_CTE}, {CONTEXTS_CTE}, mo AS (
+  SELECT context_batch_id, count(*) AS row_count, avg(amount_feature) AS mean_amount,
+         stddev_pop(amount_feature) AS sd FROM features GROUP BY 1),
+l AS (SELECT *, lag(context_batch_id) OVER (ORDER BY context_batch_id) AS prev_context_batch_id,
+             lag(mean_amount) OVER (ORDER BY context_batch_id) AS prev_mean_amount,
+             lag(sd) OVER (ORDER BY context_batch_id) AS prev_sd FROM mo)
+SELECT context_batch_id, prev_context_batch_id, row_count, mean_amount, prev_mean_amount,
+       abs(mean_amount - prev_mean_amount) / CASE WHEN prev_sd > 0 THEN prev_sd END AS drift,
+       coalesce(abs(mean_amount - prev_mean_amount) / CASE WHEN prev_sd > 0 THEN prev_sd END > 3, false) AS alert
+FROM l"""

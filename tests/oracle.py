@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.10g}")
+        return float(f"{v:.8g}")
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, dt.datetime):
@@ -62,6 +62,19 @@ def compare(df, con, sql: str, ordered: bool = False):
     if len(a) != len(b):
         return False, f"row counts differ: spark={len(a)} duck={len(b)}"
     for x, y in zip(a, b):
-        if x != y:
+        if not _same_row(x, y):
             return False, f"first difference: spark={x} duck={y}"
     return True, f"{len(a)} rows match"
+
+
+def _same_row(x, y) -> bool:
+    """Equal rows; floats may differ in summation order (relative 1e-7)."""
+    if len(x) != len(y):
+        return False
+    for u, v in zip(x, y):
+        if isinstance(u, float) and isinstance(v, float):
+            if not math.isclose(u, v, rel_tol=1e-7, abs_tol=1e-12):
+                return False
+        elif u != v:
+            return False
+    return True
