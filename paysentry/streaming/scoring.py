@@ -20,6 +20,8 @@ An empty micro-batch writes nothing and leaves the context unchanged.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,6 +52,8 @@ class ContextBatchScorer:
         self.sink_path = sink_path
         self.state_path = state_path
         self.n = n
+        # This run's own work folder: batches of the run reuse it, other runs never touch it.
+        self.work_path = f"{state_path.rstrip('/')}_work/{uuid.uuid4().hex[:12]}"
 
     def previous_context(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """The newest context snapshot written before `batch_id`, or None for the first batch."""
@@ -67,7 +71,7 @@ class ContextBatchScorer:
         if batch_df.isEmpty():
             return
         # Intermediate tables of a batch replace those of the previous batch.
-        with scratch_scope(f"{self.state_path.rstrip('/')}_work"):
+        with scratch_scope(self.work_path):
             self.score_batch(batch_df, batch_id)
 
     def score_batch(self, batch_df: DataFrame, batch_id: int) -> None:
