@@ -91,3 +91,22 @@ def test_encoded_payload_parses_back_to_the_same_fields(spark):
     assert sorted(map(tuple, back), key=str) == sorted(expected, key=str)
     text = enc.select(F.col("value").cast("string")).first()[0]
     assert list(json.loads(text).keys()) == PAYMENT_FIELDS
+
+
+def test_format_event_time_round_trips(spark):
+    from paysentry.functions.times import format_event_time
+    times = [dt.datetime(2026, 3, 2, 0, 17, 3, 739933), dt.datetime(2026, 3, 2, 0, 17, 3), None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, ts timestamp")
+    out = df.select("i", format_event_time(F.col("ts")).alias("s")).orderBy("i")
+    got = [r["s"] for r in out.collect()]
+    assert got == ["2026-03-02T00:17:03.739933+00:00", "2026-03-02T00:17:03+00:00", None]
+    back = out.select(parse_event_time(F.col("s")).alias("t")).collect()
+    assert [r["t"] for r in back] == times
+
+
+def test_normalize_route_spellings(spark):
+    from paysentry.functions.formats import normalize_route
+    texts = ["eur/usd", " EUR/USD ", "EURUSD", "EUR-USD", "\tusd-ngn\n", "EUR/USD/X", "", None, "EURUS"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(normalize_route(F.col("t"))).collect()]
+    assert got == ["EUR/USD", "EUR/USD", "EUR/USD", "EUR/USD", "USD/NGN", "EUR/USD/X", "", None, "EURUS"]
