@@ -88,3 +88,26 @@ def test_audit_log_lines_format(spark):
     from paysentry.functions.formats import padded_amount
     got = [r[0] for r in df.select(padded_amount(F.col("amount"))).collect()]
     assert got == ["     2.68", "      n/a", "123,456,789.00"]
+
+
+def test_published_messages_parse_back_to_their_rows(spark, data_root):
+    from paysentry.functions.payload import PAYMENT_FIELDS, PAYMENT_SCHEMA
+    base = os.path.join(data_root, "odd")
+    scored = spark.read.parquet(os.path.join(base, "scored_payments.parquet"))
+    nan_as_null = F.when(~F.isnan("amount"), F.col("amount")).alias("amount")
+    want = sorted(map(tuple, scored.select(*[nan_as_null if c == "amount" else c for c in PAYMENT_FIELDS])
+                  .collect()), key=str)
+    pub = R.publish_transactions(spark, base)
+    assert pub.where(F.col("msg_key").isNotNull()).count() == 0
+    back = pub.select(F.from_json("value", PAYMENT_SCHEMA).alias("p")).select("p.*")
+    assert sorted(map(tuple, back.collect()), key=str) == want
+    alert_fields = ["timestamp", "transaction_id", "sender_id", "amount", "currency_pair", "merchant_category"]
+    schema = ", ".join(f"`{c}` {'DOUBLE' if c == 'amount' else 'STRING'}" for c in alert_fields)
+    flagged = scored.where(F.col("prediction_ml") == -1)
+    want = sorted(map(tuple, flagged.select(*[nan_as_null if c == "amount" else c for c in alert_fields])
+                  .collect()), key=str)
+    alerts = R.republish_alerts(spark, base)
+    back = alerts.select(F.from_json("value", schema).alias("p")).select("p.*")
+    assert sorted(map(tuple, back.collect()), key=str) == want
+    keys = alerts.select(F.col("msg_key").cast("string")).collect()
+    assert sorted((r[0] for r in keys), key=str) == sorted((r["sender_id"] for r in flagged.collect()), key=str)
