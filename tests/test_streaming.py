@@ -76,3 +76,29 @@ def test_stream_equals_table_across_restart(spark, tmp_dir):
     want = _table_form(spark, topic, [0, 1, 2])
     got = {(r.msg_partition, r.msg_offset): r.prediction_ml for r in out.itertuples()}
     assert got == want
+
+
+def test_running_kpis_survive_a_restart(spark, tmp_dir, data_root):
+    from paysentry.operators import audit as A
+    from paysentry.streaming import audit_streams as AS
+    scored = spark.read.parquet(os.path.join(data_root, "odd", "scored_payments.parquet"))
+    parts = scored.randomSplit([0.5, 0.5], seed=3)
+    folder = os.path.join(tmp_dir, "audit")
+    sink, ckpt = os.path.join(tmp_dir, "kpis"), os.path.join(tmp_dir, "kpis-ckpt")
+
+    def run():
+        stream = spark.readStream.schema(scored.schema).parquet(os.path.join(folder, "*"))
+        AS.start_running_kpis(stream, sink, ckpt, available_now=True).awaitTermination()
+
+    parts[0].write.parquet(os.path.join(folder, "part-a"))
+    run()
+    time.sleep(1.1)
+    parts[1].write.parquet(os.path.join(folder, "part-b"))
+    run()  # restart: the state store carries the first part's totals
+    got = {(r["scope"], r["currency_pair"]): tuple(r)[2:] for r in
+           AS.kpis_from_pair_totals(spark.read.parquet(sink)).collect()}
+    loaded = A.load_audit(scored)
+    want_all = A.kpis(loaded).first()
+    assert got[("all", None)] == tuple(want_all)
+    per_pair = {r["currency_pair"]: tuple(r)[1:] for r in A.kpis(loaded, by=["currency_pair"]).collect()}
+    assert {k[1]: v for k, v in got.items() if k[0] == "pair"} == per_pair
