@@ -102,3 +102,25 @@ def test_running_kpis_survive_a_restart(spark, tmp_dir, data_root):
     assert got[("all", None)] == tuple(want_all)
     per_pair = {r["currency_pair"]: tuple(r)[1:] for r in A.kpis(loaded, by=["currency_pair"]).collect()}
     assert {k[1]: v for k, v in got.items() if k[0] == "pair"} == per_pair
+
+
+def test_alert_feed_resumes_without_loss_or_repeats(spark, tmp_dir, data_root):
+    from paysentry.streaming import audit_streams as AS
+    scored = spark.read.parquet(os.path.join(data_root, "odd", "scored_payments.parquet"))
+    parts = scored.randomSplit([0.5, 0.5], seed=5)
+    folder = os.path.join(tmp_dir, "audit")
+    sink, ckpt = os.path.join(tmp_dir, "alerts"), os.path.join(tmp_dir, "alerts-ckpt")
+
+    def run():
+        stream = spark.readStream.schema(scored.schema).parquet(os.path.join(folder, "*"))
+        AS.start_alert_feed(stream, sink, ckpt, available_now=True).awaitTermination()
+
+    parts[0].write.parquet(os.path.join(folder, "part-a"))
+    run()
+    time.sleep(1.1)
+    parts[1].write.parquet(os.path.join(folder, "part-b"))
+    run()
+    got = sorted(map(tuple, spark.read.parquet(sink).select("transaction_id", "batch_id").collect()), key=str)
+    want = sorted(map(tuple, scored.where("prediction_ml = -1").select("transaction_id", "batch_id").collect()),
+                  key=str)
+    assert got == want
