@@ -28,14 +28,14 @@ def writing(folder: str, name: str) -> Iterator[IO[bytes]]:
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     unfinished = f"{root}/.{name}.{uuid.uuid4().hex}"
-    with store.open_output_stream(unfinished) as out:
+    with store.open_output_stream(unfinished, compression=None) as out:
         yield out
     store.move(unfinished, f"{root}/{name}")
 
 
 def reading(folder: str, name: str) -> IO[bytes]:
     store, root = fs.FileSystem.from_uri(folder)
-    return store.open_input_stream(os.path.join(root, name))
+    return store.open_input_stream(os.path.join(root, name), compression=None)
 
 
 def spread(files: DataFrame) -> DataFrame:
