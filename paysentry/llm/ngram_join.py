@@ -159,7 +159,10 @@ def _links(docs: DataFrame, clustered: DataFrame, sizes: DataFrame, width: int,
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "cluster", "slices", "slice")), pa.array(packed, pa.binary())],
                                              ["doc_id", "cluster", "slices", "slice", "shingles"])
 
-    hashed = docs.select("doc_id", "text").join(placed, "doc_id").select("doc_id", "text", "cluster", "slices", "slice").mapInArrow(
+    # Few documents are left. From any size on, Spark then drops the others' texts by a Bloom filter instead of shuffling them;
+    # it does so for a side that a condition narrows.
+    docs.sparkSession.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
+    hashed = docs.select("doc_id", "text").join(placed.where("slices > 0"), "doc_id").select("doc_id", "text", "cluster", "slices", "slice").mapInArrow(
         hash_sets, "doc_id long, cluster long, slices int, slice int, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     tasks = hashed.withColumn("other", other).withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
