@@ -34,26 +34,47 @@ from paysentry.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 FILE_TOKENS = 1 << 20
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
 FILES = "part int, number int, name string, n_tokens long"
 
 
+def _simple_form(text: str) -> str:
+    """The text with A-Z lower-cased and lines joined by spaces, as the tokenizer does first.
+
+    Texts that may name special tokens stay as they are.
+    """
+    return text if "<|" in text else text.encode().lower().replace(b"\n", b" ").decode()
+
+
+def _body(word: str) -> str:
+    """A word without a final mark that the tokenizer always cuts off."""
+    return word[:-1] if word[-1:] in (".", ",") and "a" <= word[-2:-1] <= "z" else word
+
+
 class WordEncoder:
-    """Encodes with a tokenizer for which white space only separates, so that words can be looked up."""
+    """Encodes with a tokenizer that ignores case and for which white space only separates, so that words can be looked up."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.digits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: set[str]) -> None:
+        new = list(words.difference(self.known))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        words = [t.split(" ") for t in texts]
-        new = list(set().union(*words).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        words = [_simple_form(t).split(" ") for t in texts]
+        new = set().union(*words).difference(self.known)
+        self._learn({_body(w) for w in new} | {".", ","})
+        for word in new:
+            body = _body(word)
+            if body != word:
+                self.known[word] = self.known[body] + self.known[word[-1]]
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
