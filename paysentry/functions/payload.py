@@ -38,15 +38,17 @@ PAYMENT_SCHEMA = StructType([
     StructField("is_synthetic_fraud", BooleanType(), True),
 ])
 
-_CORRUPT = "_corrupt_record"
-
 # Parse schema: text fields as VARIANT so that their JSON kind can be checked.
-_PARSE_DDL = ", ".join(
-    f"`{name}` {'DOUBLE' if name == 'amount' else 'BOOLEAN' if name == 'is_synthetic_fraud' else 'VARIANT'}"
+_PARSE_DDL = "array<struct<" + ", ".join(
+    f"`{name}`: {'DOUBLE' if name == 'amount' else 'BOOLEAN' if name == 'is_synthetic_fraud' else 'VARIANT'}"
     for name in PAYMENT_FIELDS
-) + f", `{_CORRUPT}` STRING"
+) + ">>"
+
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# How an amount that was read as NaN or infinite may have been written: as text, or as a word JSON doesn't have.
+_QUOTED_AMOUNT = r'"amount"\s*:\s*"'
+_INFINITY_WORD = r'"amount"\s*:\s*[-+]?I'
 
 
 def decode_payload(value: Column) -> Column:
@@ -68,23 +70,24 @@ def with_parsed_payload(df: DataFrame, value_col: str = "value", keep_text: bool
     row whose value is not an object gets eight null fields.
     """
     text = decode_payload(F.col(value_col))
+    # The parser stops after the first value of a text. Read as the first of two
+    # elements of an array, the text must be one whole object for the second to follow.
+    framed = F.concat(F.lit("["), F.col("_payload_text"), F.lit(",{}]"))
     staged = (df.withColumn("_payload_text", text)
-                .withColumn("_payload", F.from_json(F.col("_payload_text"), _PARSE_DDL, _PARSE_OPTIONS)))
+                .withColumn("_elements", F.from_json(framed, _PARSE_DDL, _PARSE_OPTIONS))
+                .withColumn("_payload", F.when(F.size("_elements") == 2, F.get("_elements", F.lit(0)))))
     p = F.col("_payload")
-    # A record flagged corrupt may still be an object whose fields have the
-    # wrong kind (a quoted amount); a strict parse tells it apart from
-    # truncated or non-object JSON. Only flagged rows pay for the second parse.
-    is_object = (p.isNotNull() & (
-        p[_CORRUPT].isNull()
-        | F.coalesce(F.schema_of_variant(F.try_parse_json(F.col("_payload_text"))).startswith("OBJECT"),
-                     F.lit(False))))
+    unusual = F.coalesce(F.isnan(p["amount"]) | (F.abs(p["amount"]) == float("inf")), F.lit(False))
+    is_object = p.isNotNull() & ~(unusual & F.col("_payload_text").rlike(_INFINITY_WORD))
     staged = staged.withColumn("payload_ok", F.coalesce(is_object, F.lit(False)))
     fields = []
     for name in PAYMENT_FIELDS:
         raw = p[name]
         value = _json_text(raw) if name in TEXT_FIELDS else raw
+        if name == "amount":
+            value = F.when(~(unusual & F.col("_payload_text").rlike(_QUOTED_AMOUNT)), raw)
         fields.append(F.when(F.col("payload_ok"), value).alias(name))
-    out = staged.select("*", *fields).drop("_payload")
+    out = staged.select("*", *fields).drop("_payload", "_elements")
     if not keep_text:
         out = out.drop("_payload_text")
     return out
@@ -103,7 +106,7 @@ def payload_problem(value_col: str = "value") -> Column:
     return (F.when(value.isNull(), F.lit("null_value"))
              .when(text.isNull(), F.lit("not_utf8"))
              .when(F.col("payload_ok"), F.lit(None).cast("string"))
-             .when(strict.isNotNull(), F.lit("not_object"))
+             .when(strict.isNotNull() & ~F.ltrim(text).startswith("{"), F.lit("not_object"))
              .otherwise(F.lit("not_json")))
 
 

@@ -1,7 +1,6 @@
 """Streaming jobs run to the end of their input, returning what their sinks hold.
 
-Each job reads a landed table as a stream (one Parquet file per table in a
-folder), runs with an available-now trigger so it stops when the input is
+Each job reads a landed table as a stream, runs with an available-now trigger so it stops when the input is
 consumed, and returns its sink as a DataFrame. Sinks and checkpoints live in a
 fresh folder of the checkpoint area per run. Against a live topic the same
 functions in `paysentry.streaming` run with the default trigger instead.
@@ -18,9 +17,8 @@ from paysentry.plans.audit_reports import AUDIT_CTE
 from paysentry.plans.topic_reports import read_topic_payloads
 from paysentry.session import scratch_path
 from paysentry.sources import tables as T
-from paysentry.sources.kafka import landed_topic_stream
 from paysentry.streaming import audit_streams as AS
-from paysentry.streaming.scoring import dedup_landed, score_stream
+from paysentry.streaming.scoring import score_stream
 
 
 def _run(spark: SparkSession, job: str) -> str:
@@ -28,28 +26,32 @@ def _run(spark: SparkSession, job: str) -> str:
 
 
 def _table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    schema = T.read_table(spark, base_dir, name).schema
-    return (spark.readStream.schema(schema).format("parquet")
-                 .option("pathGlobFilter", f"{name}.parquet").load(base_dir))
+    """A table as a stream, whether it is one file or a folder of part files."""
+    table, path = T.read_table(spark, base_dir, name), T.table_path(base_dir, name)
+    reader = spark.readStream.schema(table.schema).format("parquet")
+    if any(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        return reader.option("pathGlobFilter", f"{name}.parquet").load(base_dir)
+    return reader.load(path)
 
 
 def read_topic_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The topic read as a stream from the start: position, broker time and payload text."""
     run = _run(spark, "topic-stream")
-    stream = landed_topic_stream(spark, base_dir, glob=f"{T.PAYMENT_MESSAGES}.parquet")
-    out = read_topic_payloads(dedup_landed(stream))
+    stream = _table_stream(spark, base_dir, T.PAYMENT_MESSAGES)
+    out = read_topic_payloads(stream)
     query = (out.writeStream.format("parquet").option("path", f"{run}/sink")
                 .option("checkpointLocation", f"{run}/checkpoint")
                 .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/sink").select("topic", "msg_partition", "msg_offset",
-                                                    "broker_ts", "json_payload")
+    # Copies are dropped from what has arrived, so the stream needs no memory of positions.
+    return (spark.read.parquet(f"{run}/sink").dropDuplicates(["topic", "msg_partition", "msg_offset"])
+                 .select("topic", "msg_partition", "msg_offset", "broker_ts", "json_payload"))
 
 
 def stream_score_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the topic as a stream: every micro-batch in its sliding context, appended once per batch."""
     run = _run(spark, "score-stream")
-    stream = landed_topic_stream(spark, base_dir, glob=f"{T.PAYMENT_MESSAGES}.parquet")
+    stream = _table_stream(spark, base_dir, T.PAYMENT_MESSAGES)
     query = score_stream(stream, f"{run}/audit", f"{run}/context", f"{run}/checkpoint",
                          available_now=True)
     query.awaitTermination()

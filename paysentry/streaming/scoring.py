@@ -36,9 +36,7 @@ from paysentry.sources.audit_sink import write_batch, write_partitions
 # Columns kept in a context snapshot: identity, arrival order and model inputs.
 SNAPSHOT_COLUMNS = ["batch_id", "msg_partition", "msg_offset", "amount", "currency_pair"]
 # Columns of the scored rows written to the audit sink.
-VERDICT_COLUMNS = ["msg_partition", "msg_offset", *PAYMENT_FIELDS, "prediction_ml", "batch_id"]
-# Copies of a landed message share their broker time; state for them is kept this long.
-DEDUP_WATERMARK = "1 day"
+VERDICT_COLUMNS = ["msg_partition", "msg_offset", *PAYMENT_FIELDS, "prediction_ml", "batch_id", "written_at"]
 
 
 def _arrival_desc():
@@ -87,23 +85,27 @@ class ContextBatchScorer:
         members = members.withColumn(CTX, F.lit(batch_id).cast("bigint"))
         predicted = score_contexts(members, ["batch_id"])
         verdicts = predicted.where(F.col("in_batch")).select("msg_partition", "msg_offset", "prediction_ml")
-        write_batch(batch.join(verdicts, on=["msg_partition", "msg_offset"]).select(*VERDICT_COLUMNS),
-                    self.sink_path)
+        scored = batch.join(verdicts, on=["msg_partition", "msg_offset"]).withColumn("written_at", F.current_timestamp())
+        write_batch(scored.select(*VERDICT_COLUMNS), self.sink_path)
         snapshot = (members.select(*SNAPSHOT_COLUMNS).orderBy(*_arrival_desc()).limit(self.n)
                            .withColumn("snap_batch", F.lit(batch_id).cast("bigint")))
         write_partitions(snapshot, self.state_path, ["snap_batch"])
 
 
 def dedup_landed(stream: DataFrame) -> DataFrame:
-    """Drop landing copies of a message (same position and broker time), with bounded state."""
-    return (stream.withWatermark("broker_ts", DEDUP_WATERMARK)
-                  .dropDuplicates(["topic", "msg_partition", "msg_offset", "broker_ts"]))
+    """Drop landing copies of a message, however late: its position is remembered for as long as the stream lives."""
+    return stream.dropDuplicates(["topic", "msg_partition", "msg_offset"])
 
 
 def score_stream(stream: DataFrame, sink_path: str, state_path: str, checkpoint: str,
-                 n: int = DEFAULT_CONTEXT_ROWS, available_now: bool = False) -> StreamingQuery:
-    """Start the scoring stream over a topic stream (Kafka or a landed copy)."""
-    writer = (dedup_landed(stream).writeStream
+                 n: int = DEFAULT_CONTEXT_ROWS, available_now: bool = False, landed: bool = True) -> StreamingQuery:
+    """Start the scoring stream over a topic stream.
+
+    A landed copy may hold a message twice, so positions already seen are kept
+    as state. Kafka delivers each position once: pass landed=False, and no such
+    state is kept.
+    """
+    writer = ((dedup_landed(stream) if landed else stream).writeStream
               .foreachBatch(ContextBatchScorer(sink_path, state_path, n))
               .option("checkpointLocation", checkpoint))
     if available_now:

@@ -8,7 +8,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from paysentry.functions.payload import PAYMENT_FIELDS, PAYMENT_SCHEMA, encode_payload, with_parsed_payload
+from paysentry.functions.payload import PAYMENT_FIELDS, PAYMENT_SCHEMA, encode_payload, payload_problem, with_parsed_payload
 from paysentry.functions.times import parse_event_time
 from paysentry.operators.messages import quarantine
 
@@ -110,3 +110,18 @@ def test_normalize_route_spellings(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [r[0] for r in df.orderBy("i").select(normalize_route(F.col("t"))).collect()]
     assert got == ["EUR/USD", "EUR/USD", "EUR/USD", "EUR/USD", "USD/NGN", "EUR/USD/X", "", None, "EURUS"]
+
+
+def test_only_whole_json_objects_are_payments(spark):
+    # payloads made up for the test: (text, readable, amount, transaction_id, reason)
+    nan, inf = float("nan"), float("inf")
+    cases = [('{"transaction_id":"a","amount":1.5}', True, 1.5, "a", None), ('{"transaction_id":"a"} x', False, None, None, "not_json"),
+             ('{"transaction_id":"a"}{"transaction_id":"b"}', False, None, None, "not_json"), ('{"transaction_id":"a"},{}', False, None, None, "not_json"),
+             ('{"transaction_id":"a"}]', False, None, None, "not_json"), ("{'transaction_id':'a'}", False, None, None, "not_json"),
+             ('{"transaction_id":"a","amount":"NaN"}', True, None, "a", None), ('{"transaction_id":"a","amount":"Infinity"}', True, None, "a", None),
+             ('{"transaction_id":"a","amount":Infinity}', False, None, None, "not_json"), ('{"transaction_id":"a","amount":1e400}', True, inf, "a", None),
+             ('{"transaction_id":"a","amount":NaN,"is_synthetic_fraud":"true"}', True, nan, "a", None), ("[1]", False, None, None, "not_object")]
+    df = spark.createDataFrame([(k, c[0].encode()) for k, c in enumerate(cases)], "k int, value binary")
+    rows = with_parsed_payload(df).withColumn("reason", payload_problem()).orderBy("k").collect()
+    for row, (text, ok, amount, name, reason) in zip(rows, cases):
+        assert (row["payload_ok"], repr(row["amount"]), row["transaction_id"], row["reason"]) == (ok, repr(amount), name, reason), text

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paysentry.functions.payload import PAYMENT_FIELDS, with_parsed_payload
 from paysentry.operators import batches as B
+from paysentry.plans import audit_reports, streaming_jobs
 from paysentry.plans.detector import score_contexts
 from paysentry.sources.kafka import MESSAGE_SCHEMA, landed_topic_stream
 from paysentry.streaming.scoring import score_stream
@@ -124,3 +125,27 @@ def test_alert_feed_resumes_without_loss_or_repeats(spark, tmp_dir, data_root):
     want = sorted(map(tuple, scored.where("prediction_ml = -1").select("transaction_id", "batch_id").collect()),
                   key=str)
     assert got == want
+
+
+def test_late_messages_are_scored_once_and_feed_the_reports(spark, tmp_dir):
+    """Files arrive out of time order by days, with copies of earlier messages; the sink is a full audit table."""
+    topic, rows = os.path.join(tmp_dir, "topic"), []
+    for batch, day in enumerate([20, 27, 2]):  # payments made up for the test
+        value = json.dumps({"transaction_id": f"tx-{batch}", "amount": 100.0 + batch, "currency_pair": "EUR/USD"}).encode()
+        rows = rows[:2] + [("fx", 0, 10 * batch + i, dt.datetime(2026, 3, day), None, value) for i in range(10)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(topic, f"part-{batch}"))
+        time.sleep(1.1)
+    sink = os.path.join(tmp_dir, "scored_payments.parquet")
+    stream = landed_topic_stream(spark, os.path.join(topic, "*"), max_files_per_trigger=1)
+    score_stream(stream, sink, os.path.join(tmp_dir, "context"), os.path.join(tmp_dir, "ckpt"), n=N, available_now=True).awaitTermination()
+    assert sorted(r["msg_offset"] for r in spark.read.parquet(sink).collect()) == list(range(30))
+    assert audit_reports.kpi_totals(spark, tmp_dir).first()["total_tx"] == 30
+    assert audit_reports.merge_scored_batches(spark, tmp_dir).count() == 30
+
+
+def test_streams_read_tables_of_several_files(spark, sf0001, tmp_dir):
+    for name in ("payment_messages", "scored_payments"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_dir}/{name}.parquet")
+    for job in (streaming_jobs.read_topic_stream, streaming_jobs.stream_alert_feed, streaming_jobs.stream_running_kpis):
+        one, several = (sorted(map(repr, job(spark, folder).collect())) for folder in (sf0001, tmp_dir))
+        assert one and one == several
