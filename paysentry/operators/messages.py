@@ -21,21 +21,6 @@ from paysentry.functions.times import has_fraction, parse_event_time
 POSITION = ["topic", "msg_partition", "msg_offset"]
 
 
-def spread_by_position(df: DataFrame) -> DataFrame:
-    """Hash-distribute a narrow scan by message position over all task slots.
-
-    When the input has fewer splits than the cluster has task slots (a few
-    large files with one row group each), parsing would run in those few scan
-    tasks. Hashing on the position spreads it, and a later deduplication on
-    the position reuses this partitioning instead of shuffling again. A wide
-    input (the normal case at scale) is returned unchanged.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots, *POSITION)
-
-
 def unique_positions(df: DataFrame) -> DataFrame:
     """One row per message position; copies are identical, so any may be kept."""
     return df.dropDuplicates(POSITION)
@@ -48,7 +33,7 @@ def parsed_messages(messages: DataFrame, columns: list[str] | None = None,
     `columns` limits the output (position columns are always kept when
     `dedup` is set, since they identify the message).
     """
-    parsed = with_parsed_payload(spread_by_position(messages))
+    parsed = with_parsed_payload(messages)
     if columns is not None:
         keep = list(dict.fromkeys((POSITION if dedup else []) + columns))
         parsed = parsed.select(*keep)
@@ -74,7 +59,7 @@ def with_fraction_flag(df: DataFrame, text_col: str = "timestamp") -> DataFrame:
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages whose value is not a JSON object, with the reason and the value size."""
-    raw = spread_by_position(messages.select(*POSITION, "value"))
+    raw = messages.select(*POSITION, "value")
     parsed = with_parsed_payload(raw).select(*POSITION, "value", "payload_ok")
     bad = parsed.where(~F.col("payload_ok")).select(
         *POSITION, payload_problem("value").alias("reason"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paysentry.functions.formats import exact_sum_cents, md5_draw
 from paysentry.functions.payload import PAYMENT_FIELDS, decode_payload
 from paysentry.operators import messages as M
+from paysentry.operators.features import amount_feature, moments
 from paysentry.sources import tables as T
 
 
@@ -100,6 +101,20 @@ def self_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
               .select("msg_partition", "msg_offset", "transaction_id", "sender_id", "amount", "currency_pair"))
 
 
+def standardize_by_sender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each payment's amount against its sender's own: the distance from the mean in standard deviations.
+
+    Missing amounts count as 0, and a sender with equal amounts only has 0
+    throughout. Senders' statistics are aggregated before they meet the payments.
+    """
+    df = _parsed(spark, base_dir, ["sender_id", "amount"]).where(F.col("sender_id").isNotNull())
+    df = df.select("msg_partition", "msg_offset", "sender_id", amount_feature(F.col("amount")).alias("amount_feature"))
+    joined = df.join(moments(df, ["amount_feature"], ["sender_id"]), "sender_id")
+    mean, deviation = F.col("_mean_amount_feature"), F.col("_sd_amount_feature")
+    return joined.select("msg_partition", "msg_offset", "sender_id", "amount_feature", F.col("_rows").alias("sender_payments"),
+                         F.when(deviation > 0, (F.col("amount_feature") - mean) / deviation).otherwise(0.0).alias("z_amount"))
+
+
 def partition_offset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic partition: messages, offset range, missing offsets, time range and landed repeats.
 
@@ -247,15 +262,14 @@ def inject_anomalies(parsed: DataFrame, routes: DataFrame, salt: str = "", rate_
     same on every run and engine. An injected message is 'huge' (an amount of
     500,000 to 5,000,000 on a standard route) when its kind draw is even, else
     'risky' (5,000 to 50,000 on a high-risk route). Other messages keep their
-    parsed amount and pair and get the label false. The route list is small
-    and fixed, so it is broadcast.
+    parsed amount and pair and get the label false. A tier without routes gives
+    its messages a null pair. The route list is small and fixed, so it is broadcast.
     """
     key = F.concat_ws("/", F.col("msg_partition").cast("string"), F.col("msg_offset").cast("string"))
-    tiers = routes.groupBy("risk_tier").agg(F.count(F.lit(1)).alias("n_routes"))
-    n_std = tiers.where(F.col("risk_tier") == "standard").select(F.col("n_routes").alias("_n_std"))
-    n_high = tiers.where(F.col("risk_tier") == "high").select(F.col("n_routes").alias("_n_high"))
+    tier_sizes = routes.agg(F.nullif(F.count_if(F.col("risk_tier") == "standard"), F.lit(0)).alias("_n_std"),
+                            F.nullif(F.count_if(F.col("risk_tier") == "high"), F.lit(0)).alias("_n_high"))
     df = (parsed.withColumn("_k", key)
-                .crossJoin(F.broadcast(n_std)).crossJoin(F.broadcast(n_high))
+                .crossJoin(F.broadcast(tier_sizes))
                 .withColumn("_inj", (md5_draw(F.col("_k"), "fraud", salt) % 100) < rate_pct)
                 .withColumn("_huge", (md5_draw(F.col("_k"), "kind", salt) % 2) == 0)
                 .withColumn("_draw", md5_draw(F.col("_k"), "inj", salt))
@@ -351,6 +365,15 @@ SELF_TRANSFERS_SQL = f"""WITH {PARSED_CTE}
 SELECT msg_partition, msg_offset, transaction_id, sender_id, amount, currency_pair
 FROM uparsed WHERE sender_id IS NOT NULL AND sender_id = receiver_id"""
 
+STANDARDIZE_BY_SENDER_SQL = f"""WITH {PARSED_CTE},
+features AS (SELECT msg_partition, msg_offset, sender_id,
+                    CASE WHEN amount IS NULL OR isnan(amount) THEN 0 ELSE amount END AS amount_feature
+             FROM uparsed WHERE sender_id IS NOT NULL),
+senders AS (SELECT sender_id, count(*) AS n, avg(amount_feature) AS mean, stddev_pop(amount_feature) AS sd FROM features GROUP BY 1)
+SELECT msg_partition, msg_offset, sender_id, amount_feature, n AS sender_payments,
+       CASE WHEN sd > 0 THEN (amount_feature - mean) / sd ELSE 0 END AS z_amount
+FROM features JOIN senders USING (sender_id)"""
+
 LATE_ARRIVALS_SQL = f"""WITH {PARSED_CTE}
 SELECT msg_partition, msg_offset, transaction_id, event_ts, timezone('UTC', broker_ts) AS broker_ts,
        (epoch_us(timezone('UTC', broker_ts)) - epoch_us(event_ts)) / 1e6 AS lateness_s

@@ -11,7 +11,6 @@ from __future__ import annotations
 import contextlib
 import contextvars
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,22 +42,16 @@ def build_session(master: str | None = None, app_name: str = "paysentry",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    A cluster names it in `spark.checkpoint.dir`; that value is always used,
-    and a cluster session without it is an error. Only a local session (a
-    test or a laptop) without it gets a fresh local folder, recorded in the
-    session so later calls agree.
+    `spark.checkpoint.dir` names it. A session without that setting gets a
+    folder in its warehouse, which its executors share as well, and keeps it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    local = tempfile.mkdtemp(prefix="paysentry-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not configured:
+        configured = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

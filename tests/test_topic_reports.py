@@ -134,3 +134,10 @@ def test_approx_quantiles_within_one_percent_of_rank(spark, sf001):
             target, slack = p * (n - 1), 0.01 * n
             assert lo <= math.ceil(target + slack) and hi >= math.floor(target - slack), (pair, name)
 
+
+
+def test_injection_keeps_all_payments_without_high_risk_routes(spark, sf0001):
+    from paysentry.sources import tables as T
+    parsed = R._parsed(spark, sf0001, ["amount", "currency_pair"])
+    routes = T.fx_routes(spark, sf0001).where("risk_tier = 'standard'")
+    assert R.inject_anomalies(parsed, routes).count() == parsed.count()
