@@ -33,6 +33,7 @@ from paysentry.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+WORD_END = "</w>"  # how the vocabulary marks a token that ends a word
 FILE_TOKENS = 1 << 20
 CACHED_WORDS = 1 << 20
 FILES = "part int, number int, name string, n_tokens long"
@@ -57,11 +58,23 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.digits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        self.ends_word = np.zeros(1 << self.digits, bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
-        new = list(words.difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new = words.difference(self.known)
+        plain = [w for w in new if w.isalpha()]
+        if plain:
+            # Only white space parts words of letters, so one text holds them all; each ends with a token that says so.
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+            if len(ends) == len(plain):
+                joined, starts = ids.tobytes(), [0, *ends.tolist()]
+                self.known.update((w, joined[a:b]) for w, a, b in zip(plain, starts, starts[1:]))
+                new.difference_update(plain)
+        rest = list(new)
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:

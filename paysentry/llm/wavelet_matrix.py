@@ -31,18 +31,19 @@ class WaveletMatrix:
         for digit in reversed(range(digits)):
             ones = (values >> digit & 1).astype(bool)
             planes.append(np.packbits(ones))
-            values = np.concatenate([values[~ones], values[ones]])
+            values = np.concatenate([values[np.flatnonzero(~ones)], values[np.flatnonzero(ones)]])
         return cls(planes, len(values))
 
     def values(self) -> np.ndarray:
         """The whole sequence."""
-        below = np.zeros(self.length, np.uint32)
+        number = np.uint16 if len(self.planes) <= 16 else np.uint32
+        below = np.zeros(self.length, number)
         for digit, plane in enumerate(reversed(self.planes)):
             ones = np.unpackbits(plane, count=self.length).view(bool)
             zeros = self.length - int(np.count_nonzero(ones))
             above = np.empty_like(below)
-            above[~ones] = below[:zeros]
-            above[ones] = below[zeros:] | np.uint32(1 << digit)
+            above[np.flatnonzero(~ones)] = below[:zeros]
+            above[np.flatnonzero(ones)] = below[zeros:] | number(1 << digit)
             below = above
         return below
 
