@@ -3,7 +3,8 @@
 Merging pairs by rank has a useful property: among all tokens that a prefix of
 some bytes could end with, exactly one is the last token of the prefix's own
 encoding. `last_tokens` finds it for every prefix, from the shorter ones: a token
-fits if merging leaves it and the token before it apart. Following the last
+fits if merging leaves it and the token before it apart. Training gives every
+token a higher rank than its parts, and `_fits` relies on that. Following the last
 tokens back from the end gives the encoding. The work is linear in the length,
 bytes can be appended without touching what is there, and after an edit only
 the prefixes near it are computed again.
@@ -16,6 +17,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -31,8 +33,11 @@ from paysentry.sources.tables import read_table
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # How texts are cut before merging; part of the vocabulary's definition.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_CHUNKS = 1 << 18
+CACHED_WORDS = 1 << 19
+CACHED_PREFIXES = 1 << 20
+WORD_BYTES = 100  # longer pieces have a list of last tokens of their own
 NO_TOKEN = -1
+NEVER = 1 << 62  # the rank of a merge that doesn't exist
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,6 +45,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Lookup(dict):
+    """Computes what it doesn't hold yet."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, key: str) -> bytes:
+        found = self[key] = self.compute(key)
+        return found
+
+
 class Encoder:
     """Encodes and decodes with one table of ranks."""
 
@@ -48,26 +65,63 @@ class Encoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self._apart: dict[tuple[int, int], bool] = {}
+        self._edges: dict[int, dict[bytes, tuple[list[bytes], list[int]]]] = {0: {}, -1: {}}
+        self._prefixes: dict[bytes, int] = {}
         self._cut = regex.compile(PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
-        self.chunk_ids = lru_cache(CACHED_CHUNKS)(self._chunk_ids)
-        self._piece_ids = lru_cache(CACHED_CHUNKS)(self._encode_piece)
+        self._spaced = Lookup(lambda word: self._cut_ids(" " + word))
 
-    def _merged(self, data: bytes) -> list[int]:
-        """The definition of BPE, for the few bytes of two tokens: merge the pair of lowest rank until none is left."""
+    def merged(self, data: bytes, until: int = 1) -> list[bytes]:
+        """The definition of BPE, for a few bytes: merge the pair of lowest rank until none or only `until` parts are left."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.tokens) << 1), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if parts[at] + parts[at + 1] not in self.ranks:
+        while len(parts) > until:
+            rank, at = min((self.ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == NEVER:
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+        return parts
+
+    def _edge(self, token: bytes, side: int) -> tuple[list[bytes], list[int]]:
+        """What stands at one side of a token (0: left, -1: right) while it is merged, from a byte to the whole.
+
+        Beside each stands the rank of the merge that ends it. A token that merging never makes has no edge.
+        """
+        known = self._edges[side].get(token)
+        if known is None:
+            parts = self.merged(token, 2)
+            if len(token) == 1:
+                known = [token], [NEVER]
+            elif len(parts) > 2 or not (inner := self._edge(parts[side], side))[0]:
+                known = [], []
+            else:
+                known = [*inner[0], token], [*inner[1][:-1], self.ranks[token], NEVER]
+            self._edges[side][token] = known
+        return known
 
     def _fits(self, before: int, token: int) -> bool:
-        """Whether `token` can follow `before` in an encoding (NO_TOKEN: stand first)."""
+        """Whether `token` can follow `before` in an encoding (NO_TOKEN: stand first).
+
+        The two stay apart if what stands at their border always merges with
+        its own side first. Of equal ranks, the merge further left comes first.
+        """
         known = self._apart.get((before, token))
         if known is None:
-            alone = [token] if before == NO_TOKEN else [before, token]
-            known = self._apart[before, token] = self._merged(b"".join(map(self.tokens.__getitem__, alone))) == alone
+            right, right_ends = self._edge(self.tokens[token], 0)
+            known = bool(right)
+            if known and before != NO_TOKEN:
+                left, left_ends = self._edge(self.tokens[before], -1)
+                i = j = 0
+                while True:
+                    across, ends_left, ends_right = self.ranks.get(left[i] + right[j], NEVER), left_ends[i], right_ends[j]
+                    if across < ends_left and across <= ends_right:
+                        known = False
+                        break
+                    if ends_left == ends_right == NEVER:
+                        break
+                    if ends_left <= ends_right:
+                        i += 1
+                    else:
+                        j += 1
+            self._apart[before, token] = known
         return known
 
     def last_tokens(self, data: bytes, last: list[int] | None = None) -> list[int]:
@@ -103,11 +157,29 @@ class Encoder:
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
-    def _encode_piece(self, piece: str) -> list[int]:
-        return self.path(self.last_tokens(piece.encode()))
+    def _last_token(self, prefix: bytes) -> int:
+        """The last token of one prefix. Words begin alike, so prefixes are kept across words, and only those asked for."""
+        token = self._prefixes.get(prefix)
+        if token is None:
+            for start in range(max(0, len(prefix) - self.longest), len(prefix)):
+                token = self.ranks.get(prefix[start:])
+                if token is not None and self._fits(self._last_token(prefix[:start]) if start else NO_TOKEN, token):
+                    break
+            self._prefixes[prefix] = token
+        return token
+
+    def _piece_ids(self, piece: str) -> list[int]:
+        data, ids = piece.encode(), []
+        if len(data) > WORD_BYTES:
+            return self.path(self.last_tokens(data))
+        while data:
+            ids.append(self._last_token(data))
+            data = data[:-len(self.tokens[ids[-1]])]
+        return ids[::-1]
 
-    def _chunk_ids(self, chunk: str, spaced: bool = False) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self._piece_ids, self._cut.findall(" " + chunk if spaced else chunk))))
+    def _cut_ids(self, text: str) -> bytes:
+        """The ids of a text cut by the pattern, as 32-bit integers."""
+        return np.fromiter(chain.from_iterable(map(self._piece_ids, self._cut.findall(text))), np.int32).tobytes()
 
     # A space that precedes white space or the end belongs to a longer run.
     _RUN_OF_SPACE = re.compile(r" (?:\s|$)")
@@ -119,15 +191,13 @@ class Encoder:
         words are looked up with their space; only texts with runs of white
         space are cut as a whole.
         """
+        for known, most in ((self._spaced, CACHED_WORDS), (self._prefixes, CACHED_PREFIXES), (self._apart, CACHED_PREFIXES)):
+            if len(known) > most:
+                known.clear()
         if self._RUN_OF_SPACE.search(text):
-            found = map(self._piece_ids, self._cut.findall(text))
-        else:
-            first, *others = text.split(" ")
-            found = chain((self._chunk_ids(first),), map(self.spaced_ids, others))
-        return np.fromiter(chain.from_iterable(found), np.int32)
-
-    def spaced_ids(self, word: str) -> tuple[int, ...]:
-        return self.chunk_ids(word, True)
+            return np.frombuffer(self._cut_ids(text), np.int32)
+        first, *others = text.split(" ")
+        return np.frombuffer(self._cut_ids(first) + b"".join(map(self._spaced.__getitem__, others)), np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

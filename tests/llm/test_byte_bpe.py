@@ -33,6 +33,16 @@ def test_same_ids_as_library(encoder, library):
         assert encoder.decode(ids) == text.encode()
 
 
+def test_neighbours_against_merging(encoder):
+    draw = random.Random(7)
+    common = [t for t in encoder.ranks if len(t) < 4]
+    for tokens in (common, list(encoder.ranks)):
+        for _ in range(20_000):
+            a, b = draw.choice(tokens), draw.choice(tokens)
+            assert encoder._fits(encoder.ranks[a], encoder.ranks[b]) == (encoder.merged(a + b) == [a, b]), (a, b)
+    assert all(encoder.merged(t) == [t] for t in draw.sample(list(encoder.ranks), 5000))
+
+
 def test_appending_and_editing_equal_encoding_anew(encoder):
     draw = random.Random(6)
     data = "".join(draw.choices("thereisanotherword", k=400)).encode()
