@@ -25,13 +25,15 @@ def cents(amount: Column, precision: int = 20) -> Column:
     """Amount rounded half away from zero to cents as an exact decimal; null for null or NaN.
 
     `round` works on the decimal form of the double, so 2.675 gives 2.68.
+    An amount with more digits than the decimal holds counts as missing: it
+    can't be a payment, and one such row must not end a whole report.
     """
-    return F.round(clean_amount(amount), 2).cast(f"decimal({precision},2)")
+    return F.round(clean_amount(amount), 2).try_cast(f"decimal({precision},2)")
 
 
 def exact_sum_cents(amount: Column, precision: int = 20) -> Column:
-    """Exact sum at cents, skipping null and NaN; 0 when nothing remains."""
-    return F.coalesce(F.sum(cents(amount, precision)), F.lit(0)).cast(f"decimal({precision},2)")
+    """Exact sum at cents, skipping what `cents` gives no value for; 0 when nothing remains, null beyond the decimal's range."""
+    return F.coalesce(F.sum(cents(amount, precision)), F.lit(0)).try_cast(f"decimal({precision},2)")
 
 
 def verdict_label(prediction: Column) -> Column:

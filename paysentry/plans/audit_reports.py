@@ -17,6 +17,7 @@ from paysentry.functions.formats import (FRAUD_TAG, NORMAL_TAG, cents,
 from paysentry.functions.payload import PAYMENT_FIELDS, encode_payload
 from paysentry.operators import audit as A
 from paysentry.operators.quantiles import exact_percentiles
+from paysentry.session import materialize
 from paysentry.sources import tables as T
 
 # Shared DuckDB definition of the loaded audit table.
@@ -408,8 +409,8 @@ FROM w GROUP BY batch_id HAVING count(*) >= 2"""
 
 
 def merge_scored_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The audit table with only the latest write of each batch (exactly once per batch)."""
-    return A.latest_writes(T.scored_payments(spark, base_dir))
+    """Write the audit table anew with only the latest write of each batch (exactly once per batch), and read it back."""
+    return materialize(A.latest_writes(T.scored_payments(spark, base_dir)))
 
 
 MERGE_SCORED_BATCHES_SQL = """SELECT s.* FROM scored_payments s
@@ -469,7 +470,7 @@ def dashboard_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     One pass over the audit table builds per-pair figures; the 'all' row is
     their sum, so the table is scanned once whatever the number of pairs.
     """
-    per_pair = _pair_figures(_audit(spark, base_dir)).cache()
+    per_pair = materialize(_pair_figures(_audit(spark, base_dir)))
     cols = ["total_tx", "total_volume", "flagged_tx", "tp", "fp", "tn", "fn"]
     pairs = per_pair.where(F.col("currency_pair").isNotNull()).select(
         F.lit("pair").alias("scope"), "currency_pair", *cols)

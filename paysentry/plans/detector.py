@@ -29,10 +29,11 @@ IDS = ["msg_partition", "msg_offset"]
 
 
 def committed_messages(spark: SparkSession, base_dir: str, fields: list[str] | None = None,
-                       validate: bool = False) -> DataFrame:
+                       validate: bool = True) -> DataFrame:
     """Messages of committed batches, once each, parsed, with batch_id and arrival_rank.
 
-    The rank counts committed messages only, in arrival order.
+    The rank counts committed messages only, in arrival order. An offset log
+    whose ranges are inconsistent is refused, unless `validate` is False.
     """
     commits = T.stream_commits(spark, base_dir)
     if validate:

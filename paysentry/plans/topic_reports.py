@@ -14,6 +14,7 @@ from paysentry.functions.formats import exact_sum_cents, md5_draw
 from paysentry.functions.payload import PAYMENT_FIELDS, decode_payload
 from paysentry.operators import messages as M
 from paysentry.operators.features import amount_feature, moments
+from paysentry.session import materialize
 from paysentry.sources import tables as T
 
 
@@ -40,8 +41,8 @@ def parse_payment_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_unparseable_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages whose payload is not a JSON object, with the reason and value size."""
-    return M.quarantine(_messages(spark, base_dir))
+    """Messages whose payload is not a JSON object, with the reason and value size, written to a side table and read back."""
+    return materialize(M.quarantine(_messages(spark, base_dir)))
 
 
 def parse_payment_times(spark: SparkSession, base_dir: str) -> DataFrame:

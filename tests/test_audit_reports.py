@@ -111,3 +111,23 @@ def test_published_messages_parse_back_to_their_rows(spark, data_root):
     assert sorted(map(tuple, back.collect()), key=str) == want
     keys = alerts.select(F.col("msg_key").cast("string")).collect()
     assert sorted((r[0] for r in keys), key=str) == sorted((r["sender_id"] for r in flagged.collect()), key=str)
+
+
+def test_amount_beyond_the_decimal_range_counts_as_missing(spark):
+    from paysentry.functions.formats import exact_sum_cents
+
+    amounts = spark.createDataFrame([(1e19,), (2.675,), (float("inf"),), (float("nan"),), (None,)], "amount double")
+    assert str(amounts.agg(exact_sum_cents(amounts["amount"])).first()[0]) == "2.68"
+    assert str(amounts.limit(0).agg(exact_sum_cents(amounts["amount"])).first()[0]) == "0.00"
+
+
+def test_merged_batches_are_written(spark, sf0001):
+    merged = R.merge_scored_batches(spark, sf0001)
+    assert merged.inputFiles() and not any("scored_payments" in f for f in merged.inputFiles())
+
+
+@pytest.mark.parametrize("job", ["history_newest_first", "latest_alerts"])
+def test_newest_events_come_first(spark, sf0001, job):
+    rows = [(r["event_ts"], r["transaction_id"]) for r in getattr(R, job)(spark, sf0001).collect()]
+    newest = dt.datetime.max
+    assert rows == sorted(rows, key=lambda r: (r[0] is not None, newest - (r[0] or newest), r[1] is not None, r[1] or ""))
