@@ -50,30 +50,35 @@ def summaries(docs: DataFrame, width: int, percent: int) -> DataFrame:
     tokens: the set's shingles in the region; if those are too few to be the
     first ones of the order, the next higher ones too. spare: how many first
     ones are needed, less the number of tokens. Of equal sets in a batch only
-    the first has tokens.
+    that with the smallest doc_id has tokens: it stands for the others.
     """
     region = np.uint64(min(0.99, 2.5 * (100 - percent) / 100) * 2**64)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, spare, tokens, seen = [], [], [], [np.empty(0, np.int64)], set()
-            for shingles in shingle_sets(batch.column("text"), width):
+            ids, holders = batch.column("doc_id").fill_null((1 << 63) - 1).to_pylist(), {}
+            sizes, digests, spare, tokens = [], [], [], []
+            for k, shingles in enumerate(shingle_sets(batch.column("text"), width)):
                 first = _most_missing(len(shingles), percent) + 1
                 own = shingles[:max(int(np.searchsorted(shingles, region)), first)]
                 digest = (int(mix(shingles).sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(mix(shingles ^ np.uint64(1)))))
-                if digest in seen:
+                holder = holders.setdefault(digest, k)
+                if ids[k] < ids[holder]:
+                    spare[holder] += len(tokens[holder])
+                    tokens[holder] = tokens[holder][:0]
+                    holders[digest] = k
+                elif holder != k:
                     own = own[:0]
-                seen.add(digest)
                 sizes.append(len(shingles))
                 digests.append(digest)
                 spare.append(first - len(own))
                 tokens.append(own.view(np.int64))
-            offsets = np.cumsum([len(t) for t in tokens]).astype(np.int32)
+            offsets = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
             pairs = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(np.ascontiguousarray(pairs[:, 0])),
                 pa.array(np.ascontiguousarray(pairs[:, 1])), pa.array(spare, pa.int32()),
-                pa.ListArray.from_arrays(offsets, np.concatenate(tokens))],
+                pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *tokens]))],
                 ["doc_id", "n_shingles", "digest_a", "digest_b", "spare", "tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(

@@ -95,3 +95,12 @@ def test_made_up_copies(spark, monkeypatch):
     assert kept.columns == df.columns
     assert {r["doc_id"] for r in kept.collect()} == {g for _, g in plain.values()}
     assert nj.link_documents(df.limit(0), 3, 90).count() == 0
+
+
+def test_near_copies_of_a_repeated_text_in_descending_order(spark):
+    words = [f"w{k}" for k in range(200)]
+    text, near = " ".join(words), " ".join(words[:-1])
+    docs = [(9, text), (7, text), (5, near), (3, text)]
+    df = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in nj.summaries(df, 3, 90).where("size(tokens) > 0").collect()} == {3, 5}
+    assert result(nj.link_documents(df, 3, 90)) == expected(docs, 3, 90)
