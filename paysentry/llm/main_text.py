@@ -3,11 +3,13 @@
 A page is read as a row of text blocks. Each block gets a score for how much it
 looks like content: the innermost container that says what it is for (an
 article, a menu, an advert, comments ...) counts most, then length, sentence
-marks and the share of text in links. The scores are the terminal capacities of
-a flow network: what it costs to label a block against its looks. Edges between
+marks and the share of text in links. A class, id or role says so only as a whole
+name, and on `html` and `body` it describes the page, not its text. The scores
+are the terminal capacities of a flow network: what it costs to label a block against its looks. Edges between
 neighbouring blocks and between blocks under the same parent cost something too
 when their labels differ. The minimum cut is the cheapest labelling, so a short
-paragraph follows the text around it and a lone long notice does not.
+paragraph follows the text around it and a lone long notice does not. Good text
+among content is kept even if its own container is marked as something else.
 
 Blocks are separated by block-level tags; `<br>` is white space. A null or empty
 page has no text. Broken markup is read as browsers roughly do: unclosed
@@ -39,14 +41,17 @@ BLOCK_TAGS = frozenset("""address article aside blockquote body button caption c
 footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul""".split())
 CONTENT_TAGS = frozenset(["article", "main"])
 OTHER_TAGS = frozenset(["nav", "footer", "aside", "form", "button", "dialog", "menu", "fieldset", "head"])
-# Words in class, id or role that mark a container as something else than the article.
+PARAGRAPH_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre li dt dd".split())  # their text belongs to the container around them
+# Names in class, id or role that mark a container as something else than the article. A name may join several listed words.
 OTHER_MARKS = frozenset("""ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar
 comment comments disqus reply replies cookie cookies consent gdpr notice notices notification alert newsletter subscribe subscription
 signup login share sharing social related recommended breadcrumb breadcrumbs pagination pager menu nav navbar navigation footer
 header masthead topbar toolbar widget popup modal overlay copyright legal disclaimer""".split())
 CONTENT_MARKS = frozenset("article main content post entry story articlebody".split())
+PLACE_WORDS = frozenset("site page list area section box block container wrapper".split())  # add nothing to a name's meaning
+NAME_PARTS = re.compile("[-_]+")
 
-IN_CONTENT, IN_OTHER, IN_LINKS = 60, -120, -40
+IN_CONTENT, IN_OTHER, IN_LINKS = 40, -60, -40
 SAME_PARENT, NEXT_BLOCK = 12, 6
 
 
@@ -61,12 +66,18 @@ class Block:
         """Above 0: looks like content."""
         words = self.text.count(" ") + 1
         shape = 2 * min(words, 30) + 8 * min(sum(map(self.text.count, ".,;:!?")), 4) - 20
-        return self.purpose + (IN_LINKS if self.linked > 0.5 else 0) + (shape if not self.purpose else shape // 4)
+        return self.purpose + (IN_LINKS if self.linked > 0.5 else 0) + (shape if not self.purpose else shape // 2)
 
 
 def _purpose(name: str, attributes: str, within: int) -> int:
     """What a container says about its text: content, something else, or what the one around it says."""
-    marks = {word for value in MARKED.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())} if attributes else set()
+    if name in ("html", "body"):
+        return within
+    marks = set()
+    for value in MARKED.findall(attributes or ""):
+        for words in map(NAME_PARTS.split, value.strip("\"'").lower().split()):
+            if all(word in OTHER_MARKS or word in CONTENT_MARKS or word in PLACE_WORDS for word in words):
+                marks.update(words)
     if name in OTHER_TAGS or marks & OTHER_MARKS or (name == "header" and within <= 0):
         return IN_OTHER
     return IN_CONTENT if name in CONTENT_TAGS or marks & CONTENT_MARKS else within
@@ -75,7 +86,7 @@ def _purpose(name: str, attributes: str, within: int) -> int:
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks of text in order."""
     found: list[Block] = []
-    open_tags = [("", 0, 0)]  # name, number, purpose
+    open_tags = [("", 0, 0)]  # name, number of the container, purpose
     parts: list[str] = []
     number, in_link, linked, at = 0, False, 0, 0
 
@@ -104,7 +115,8 @@ def blocks_of(page: str) -> list[Block]:
             if not tag["end"]:
                 number += 1
                 if name != "hr":
-                    open_tags.append((name, number, _purpose(name, tag["attributes"], open_tags[-1][2])))
+                    container = open_tags[-1][1] if name in PARAGRAPH_TAGS else number
+                    open_tags.append((name, container, _purpose(name, tag["attributes"], open_tags[-1][2])))
             elif any(name == other for other, _, _ in open_tags):
                 while open_tags.pop()[0] != name:
                     pass

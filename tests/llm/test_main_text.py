@@ -37,6 +37,23 @@ def test_boilerplate_is_left_out(page):
     assert mt.main_text(page).split("\n") == STORY
 
 
+@pytest.mark.parametrize("page", [
+    f"<article class='post comments-open'><h1>{STORY[0]}</h1>{PARAGRAPHS}</article>",
+    f"<body class='right-sidebar sidebar'><div><h1>{STORY[0]}</h1>{PARAGRAPHS}</div><div class='sidebar'>Other news of today, and more.</div>",
+    f"<div id='content'><h1>{STORY[0]}</h1>{PARAGRAPHS}</div><div class='comments-area'><p>{'I liked this article, very much. ' * 9}</p></div>",
+])
+def test_only_whole_names_mark_a_container(page):
+    found = mt.main_text(page).split("\n")
+    assert found[-3:] == STORY[1:] and set(found) <= set(STORY)
+
+
+def test_good_text_among_content_outweighs_its_mark():
+    long = "This notice tells, in many words, what happened next; it belongs to the story. " * 3
+    for text, kept in ((long.strip(), True), ("Subscribe now.", False)):
+        page = f"<article>{PARAGRAPHS}<p class='notice'>{text}</p>{PARAGRAPHS}</article>"
+        assert (text in mt.main_text(page).split("\n")) == kept
+
+
 def test_text_without_containers():
     assert mt.main_text(f"<ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul><div>{PARAGRAPHS}</div>").split("\n") == STORY[1:]
 
