@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from paysentry.llm.batches import add_struct
 from paysentry.sources.tables import read_table
 
-# At most about so many labelled documents are read to learn from; they are drawn by a hash.
+# About so many different labelled documents of each language are learned from, or all if it has fewer; they are drawn by a hash.
 TRAINING_DOCUMENTS = 4000
 SWITCH_PENALTY = 12.0
 WORST_WORD = -12.0
@@ -158,19 +158,22 @@ class Labeller:
 
 def learn(labelled: DataFrame) -> WordModel:
     """From rows with text and lang; rows without either teach nothing."""
-    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = TRAINING_DOCUMENTS / max(1, labelled.count())
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    labelled = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("draw"))
+    shares = labelled.select("lang", "draw").distinct().groupBy("lang").agg((TRAINING_DOCUMENTS / F.count("*")).alias("share"))
+    # One row for each language; the documents' side must not be dealt out by language.
+    chosen = labelled.join(F.broadcast(shares), "lang").where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share")).select("text", "lang").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, Counter] = {}
+        words: dict[str, Counter] = {}
         for batch in batches:
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                for word, n in Counter(_WORD.findall(text.lower())).items():
-                    seen = found.setdefault(lang, Counter())
-                    seen[f"script {script_of(word)}"] += n
-                    for triple in _triples(word):
-                        seen[triple] += n
+                words.setdefault(lang, Counter()).update(_WORD.findall(text.lower()))
+        found: dict[str, Counter] = {lang: Counter() for lang in words}
+        for lang, seen in found.items():
+            for word, n in words[lang].items():
+                seen[f"script {script_of(word)}"] += n
+                for triple in _triples(word):
+                    seen[triple] += n
         rows = [(lang, what, n) for lang, seen in found.items() for what, n in seen.items()]
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.string(), pa.int64()))],
                                          ["lang", "what", "n"])

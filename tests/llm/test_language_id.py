@@ -32,6 +32,18 @@ def test_best_sequences_equal_the_best_of_all():
         start += n
 
 
+def test_every_language_is_learned_from_different_documents(spark, monkeypatch):
+    monkeypatch.setattr(li, "TRAINING_DOCUMENTS", 50)
+    rows = spark.range(20_000).selectExpr("if(id = 7, 'zzz', if(id % 3 = 0, 'aaa', concat('bbb ', id))) as text", "if(id = 7, 'rare', 'common') as lang")
+    learned = []
+    monkeypatch.setattr(li, "WordModel", learned.extend)
+    li.learn(rows)
+    counts = {(lang, what): n for lang, what, n in learned}
+    assert counts["rare", "zzz"] == 1
+    assert counts.get(("common", "aaa"), 0) <= 1
+    assert 20 <= counts["common", "bbb"] <= 90
+
+
 def test_spans_scripts_and_odd_texts(spark):
     # sentences made up for the test
     english, german = "the cat sat on the mat and then it went away to the house ", "der hund lief durch den wald und kam nicht nach hause "
