@@ -13,9 +13,7 @@ share, have one in common. Several orders are used, and a pair must pass each:
 3. Documents that share a first shingle under one order form a cluster. Under the
    next order, clusters fall apart into those that share a first shingle again.
    Linked documents stay together all the way, and no pairs are ever listed.
-4. What is left is compared exactly, on all shingles of the whole texts. Large
-   clusters are cut into slices, and each pair of slices is a task of its own.
-   Documents already known to belong together aren't compared again.
+4. What is left is compared exactly, on all shingles of the whole texts.
 
 Null texts and texts without words have an empty set and link with nothing.
 Shingles are compared as 64-bit hashes.
@@ -26,17 +24,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paysentry.llm.components import components
+from paysentry.llm.set_links import equal_sets, linked_documents
 from paysentry.llm.shingle_sets import mix, shingle_sets
 from paysentry.session import materialize
 from paysentry.sources.tables import read_table
 
 ORDERS = 2
-SLICE_SHINGLES = 1 << 20  # shingles that a task compares with as many others
 
 
 def _most_missing(n: np.ndarray | int, percent: int):
@@ -85,14 +82,6 @@ def summaries(docs: DataFrame, width: int, percent: int) -> DataFrame:
         summarize, "doc_id long, n_shingles long, digest_a long, digest_b long, spare int, tokens array<long>")
 
 
-def equal_sets(sets: DataFrame) -> DataFrame:
-    """Rows (doc_id, same_as): documents with the same set as one with a smaller doc_id, the smallest."""
-    digest = ["digest_a", "digest_b", "n_shingles"]
-    filled = sets.where("n_shingles > 0").select("doc_id", *digest)
-    kept = filled.groupBy(*digest).agg(F.min("doc_id").alias("same_as"), F.count("*").alias("copies")).where("copies > 1")
-    return filled.join(kept, digest).where("doc_id > same_as").select("doc_id", "same_as")
-
-
 def first_shared_tokens(sets: DataFrame) -> DataFrame:
     """Rows (doc_id, orders): for each order the first tokens that another document has too."""
     tokens = sets.select("doc_id", "spare", F.explode("tokens").alias("token"))
@@ -120,70 +109,6 @@ def clusters(firsts: DataFrame) -> DataFrame:
     return found
 
 
-def links_between(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
-    """Enough links to connect all that are linked, as places in `left + right`.
-
-    With `right`, only links between the two sides are looked for, else those within `left`.
-    """
-    sets = left + (right or [])
-    order = sorted(range(len(sets)), key=lambda k: len(sets[k]))
-    side = np.array([k >= len(left) for k in order])
-    sizes = np.array([len(sets[k]) for k in order])
-    numbers = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)[1]
-    starts = np.cumsum(sizes) - sizes
-    group, present, found = np.arange(len(sets)), np.zeros(numbers.max(initial=0) + 1, np.int32), []
-    for i in range(len(sets)):
-        end = int(np.searchsorted(sizes, sizes[i] * 100 // percent, "right"))
-        apart = group[i + 1:end] != group[i]
-        others = i + 1 + np.flatnonzero(apart & (side[i + 1:end] != side[i]) if right is not None else apart)
-        if not len(others):
-            continue
-        own = numbers[starts[i]:starts[i] + sizes[i]]
-        present[own] = 1
-        low, high = others[0], others[-1] + 1
-        if 4 * len(others) > high - low:
-            common = np.add.reduceat(present[numbers[starts[low]:starts[high - 1] + sizes[high - 1]]], starts[low:high] - starts[low])[others - low]
-        else:
-            common = np.array([present[numbers[starts[k]:starts[k] + sizes[k]]].sum() for k in others])
-        present[own] = 0
-        for k in others[100 * common >= percent * (sizes[i] + sizes[others] - common)]:
-            if group[k] != group[i]:
-                group[group == group[k]] = group[i]
-                found.append((order[i], order[k]))
-    return found
-
-
-def _links(docs: DataFrame, clustered: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Edges (a, b) that connect all linked documents of each cluster."""
-    volume = clustered.join(sizes, "doc_id").groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / SLICE_SHINGLES).cast("int").alias("slices"))
-    placed = materialize(clustered.join(volume, "cluster").withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int")))
-
-    def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = [s.tobytes() for s in shingle_sets(batch.column("text"), width)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "cluster", "slices", "slice")), pa.array(packed, pa.binary())],
-                                             ["doc_id", "cluster", "slices", "slice", "shingles"])
-
-    # Few documents are left. From any size on, Spark then drops the others' texts by a Bloom filter instead of shuffling them;
-    # it does so for a side that a condition narrows.
-    docs.sparkSession.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
-    hashed = docs.select("doc_id", "text").join(placed.where("slices > 0"), "doc_id").select("doc_id", "text", "cluster", "slices", "slice").mapInArrow(
-        hash_sets, "doc_id long, cluster long, slices int, slice int, shingles binary")
-    other = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    tasks = hashed.withColumn("other", other).withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        low, high = int(rows["low"].iloc[0]), int(rows["high"].iloc[0])
-        rows = rows.sort_values(["slice", "doc_id"])
-        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
-        cut = int((rows["slice"] == low).sum())
-        ids = rows["doc_id"].to_numpy()
-        found = links_between(sets[:cut], sets[cut:] if low != high else None, percent)
-        return pd.DataFrame({"a": ids[[a for a, _ in found]], "b": ids[[b for _, b in found]]}, dtype="int64")
-
-    return tasks.groupBy("cluster", "low", "high").applyInPandas(compare, "a long, b long")
-
-
 def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id) for all docs (doc_id, text).
 
@@ -191,13 +116,9 @@ def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     to, itself included. doc_id is unique.
     """
     sets = materialize(summaries(docs, width, percent))
-    sizes = sets.select("doc_id", "n_shingles")
     same = materialize(equal_sets(sets))
     firsts = materialize(first_shared_tokens(sets).join(same, "doc_id", "left_anti"))
-    groups = materialize(components(_links(docs, clusters(firsts), sizes, width, percent)))
-    members = same.join(groups.withColumnRenamed("node", "same_as"), "same_as", "left").select(
-        "doc_id", F.coalesce("component", "same_as").alias("component_id")).union(groups)
-    return sizes.join(members, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return linked_documents(docs, sets, same, clusters(firsts), width, percent)
 
 
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from paysentry.llm import ngram_join as nj
+from paysentry.llm import ngram_join as nj, set_links
 from paysentry.llm.components import components
 from paysentry.llm.shingle_sets import shingle_sets
 
@@ -75,7 +75,7 @@ def test_components_of_documents(spark, sf001):
 
 
 def test_made_up_copies(spark, monkeypatch):
-    monkeypatch.setattr(nj, "SLICE_SHINGLES", 3000)
+    monkeypatch.setattr(set_links, "SLICE_SHINGLES", 3000)
     draw = random.Random(3)
     base = [f"w{draw.randint(0, 5000)}" for _ in range(120)]
     docs = [(-1, None), (0, ""), (1, "one"), (2, "One"), (3, "one two"), (4, " one\ntwo "), (5, "one two three")]
