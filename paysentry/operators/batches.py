@@ -93,16 +93,20 @@ def batch_summary(ranked: DataFrame, rank_col: str = "arrival_rank") -> DataFram
 
 
 def sliding_membership(ranked: DataFrame, n: int = DEFAULT_CONTEXT_ROWS,
-                       rank_col: str = "arrival_rank") -> DataFrame:
+                       rank_col: str = "arrival_rank", of: DataFrame | None = None) -> DataFrame:
     """Rows (context_batch_id, message columns..., in_batch) of every batch's context.
 
+    With `of` (batch_id), only the contexts of these batches are built.
+
     `ranked` holds the messages of the batches that count (one row each) with
     batch_id and an arrival rank over exactly those messages. The context of
     batch b is the last max(n, size of b) messages up to b: all of b, plus the
     messages of earlier batches whose rank is above end_rank(b) - n.
     """
     summary = batch_summary(ranked, rank_col)
-    own = ranked.withColumn("context_batch_id", F.col("batch_id")).withColumn("in_batch", F.lit(True))
+    wanted = summary if of is None else summary.join(of, "batch_id", "left_semi")
+    own = ranked if of is None else ranked.join(of, "batch_id", "left_semi")
+    own = own.withColumn("context_batch_id", F.col("batch_id")).withColumn("in_batch", F.lit(True))
 
     # Only the newest n messages of a batch can belong to a later context.
     tails = (ranked.join(summary.select("batch_id", "end_rank"), on="batch_id")
@@ -112,7 +116,7 @@ def sliding_membership(ranked: DataFrame, n: int = DEFAULT_CONTEXT_ROWS,
     # <= end_rank(b) - size(b). That window is shorter than n, so end_rank(c)
     # falls in one of two rank buckets of width n; joining on the bucket keeps
     # every join key small.
-    later = summary.where(F.col("batch_rows") < F.lit(n)).select(
+    later = wanted.where(F.col("batch_rows") < F.lit(n)).select(
         F.col("batch_id").alias("context_batch_id"), F.col("end_rank").alias("_ctx_end"),
         F.col("batch_rows").alias("_ctx_rows"))
     later = later.withColumn("_bucket", F.explode(F.array(

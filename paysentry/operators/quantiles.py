@@ -2,147 +2,70 @@
 
 The percentile p of n sorted values v[0..n-1] is v[lo] + f * (v[lo+1] - v[lo])
 with lo = floor(p * (n - 1)) and f its fractional part (the definition of
-Spark's `percentile` and of DuckDB's `quantile_cont`). Only the order
-statistics at ranks lo and lo + 1 are needed, and they are found by a radix
-select over an order-preserving 64-bit key of each double:
+Spark's `percentile` and of DuckDB's `quantile_cont`). The values at ranks lo and
+lo + 1 are found in two passes:
 
-1. count rows per (group, first 16-bit digit of the key): a partial + final
-   aggregation with at most 65,536 rows per group;
-2. a running sum over those counts (a window over the small count table) tells
-   which digit holds each target rank and how many rows lie below it;
-3. repeat on the rows whose key starts with the chosen digits, one digit
-   further, four times in all; the last level yields the value itself.
+1. a quantile sketch of each group gives a bracket that holds both ranks;
+2. values inside a bracket are counted one by one, and all between two brackets
+   as one. A running sum over these counts, at most about 2 * `MARGIN` of a
+   group's values for each percentile, tells which value has which rank.
 
 A group holding a third of all rows is spread over every task by the partial
-aggregations; no step sorts or buffers a whole group. The keyed rows and the
-small target table of each level are written to the checkpoint folder, so
-the levels neither recompute keys nor repeat earlier levels' plans.
+aggregations; no step sorts or buffers a whole group.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysentry.session import materialize
 
-DIGIT_BITS = 16
-LEVELS = 4
-_DIGIT_MASK = (1 << DIGIT_BITS) - 1
-_MANTISSA = 2.0 ** 52
-_SIGN = -(1 << 63)
-
-
-def order_key(value: F.Column) -> F.Column:
-    """A 64-bit key whose unsigned order is the numeric order of a finite double.
-
-    |v| = (1 + M / 2^52) * 2^e gives the magnitude key (e + 1023) * 2^52 + M;
-    negative values take the negated key; zero (either sign) is 0. Flipping
-    the sign bit makes the signed order an unsigned one for digit extraction.
-    Subnormal magnitudes share the smallest exponent (their order is kept).
-    """
-    infinite = F.abs(value) == F.lit(float("inf"))
-    mag = F.when(infinite | (value == 0.0), F.lit(1.0)).otherwise(F.abs(value))
-    e0 = F.floor(F.log2(mag))
-    # log2 may be off by one next to a power of two; one correction step fixes it.
-    e1 = F.when(mag / F.pow(F.lit(2.0), e0) >= 2.0, e0 + 1).when(mag / F.pow(F.lit(2.0), e0) < 1.0, e0 - 1) \
-          .otherwise(e0)
-    e = F.greatest(e1, F.lit(-1022))
-    m = F.floor((mag / F.pow(F.lit(2.0), e) - 1.0) * F.lit(_MANTISSA))
-    magnitude_key = F.when(infinite, F.lit(2047 << 52)).otherwise(
-        (e + 1023).cast("long") * F.lit(1 << 52) + m.cast("long"))
-    signed = F.when(value == 0.0, F.lit(0).cast("long")) \
-              .when(value > 0, magnitude_key).otherwise(-magnitude_key)
-    return signed.bitwiseXOR(F.lit(_SIGN))
-
-
-def _digit(key: F.Column, level: int) -> F.Column:
-    shift = 64 - DIGIT_BITS * (level + 1)
-    return F.shiftrightunsigned(key, shift).bitwiseAND(F.lit(_DIGIT_MASK))
-
-
-def _prefix(key: F.Column, level: int) -> F.Column:
-    """The digits above `level` (0 at the first level)."""
-    if level == 0:
-        return F.lit(0).cast("long")
-    return F.shiftrightunsigned(key, 64 - DIGIT_BITS * level)
-
-
-# Largest group whose distinct values may meet in one task (Spark's `percentile`).
-IN_TASK_GROUP_LIMIT = 1_000_000
+# The sketch is off by at most 1 / ACCURACY of a group's rows; brackets reach MARGIN to both sides.
+ACCURACY = 10_000
+MARGIN = 8 / ACCURACY
 
 
 def exact_percentiles(df: DataFrame, by: list[str], value_col: str, probs: list[float],
-                      names: list[str], count_name: str = "n",
-                      in_task_limit: int = IN_TASK_GROUP_LIMIT) -> DataFrame:
+                      names: list[str], count_name: str = "n") -> DataFrame:
     """One row per group with `count_name` and one column per probability.
 
     Rows whose value is null or NaN are ignored; groups without values are absent.
-    When every group has at most `in_task_limit` rows (checked with one small
-    aggregate), Spark's exact `percentile` does it in a single aggregation;
-    otherwise the radix select below keeps every group's state bounded.
     """
-    value = F.col(value_col)
-    kept = df.where(value.isNotNull() & ~F.isnan(value))
-    grouped = kept.groupBy(*by) if by else kept.groupBy()
-    largest = grouped.agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is not None and largest <= in_task_limit:
-        pct = F.percentile(value, F.array(*[F.lit(float(p)) for p in probs]))
-        out = grouped.agg(F.count(F.lit(1)).alias(count_name), pct.alias("_pct"))
-        return out.select(*by, count_name, *[F.col("_pct")[i].alias(n) for i, n in enumerate(names)])
-    return _radix_percentiles(kept, by, value_col, probs, names, count_name)
-
-
-def _radix_percentiles(kept: DataFrame, by: list[str], value_col: str, probs: list[float],
-                       names: list[str], count_name: str) -> DataFrame:
-    # Groups are keyed by the JSON text of their key columns: exact, and a null
-    # key stays a group of its own in the equi-joins below.
-    gby = ["_gk"]
-    value = F.col(value_col)
-    gk = F.to_json(F.struct(*[F.col(c) for c in by])) if by else F.lit("{}")
-    keyed = materialize(kept.select(gk.alias("_gk"), *by, value.cast("double").alias("_v"),
-                                    order_key(value.cast("double")).alias("_key")))
-    sizes = keyed.groupBy(*gby).agg(F.count(F.lit(1)).alias(count_name), *[F.first(c).alias(c) for c in by])
-    keyed = keyed.select("_gk", "_v", "_key")
-    # Target ranks: lo and lo + 1 (capped) of every probability.
-    targets = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col(count_name) - 1).cast("double")
-        lo = F.floor(pos).cast("long")
-        for side, rank in (("lo", lo), ("hi", F.least(lo + 1, F.col(count_name) - 1))):
-            targets.append(sizes.select(*gby, F.lit(f"{i}{side}").alias("_tid"), rank.alias("_rank"),
-                                        F.lit(0).cast("long").alias("_prefix")))
-    tgt = reduce(DataFrame.unionByName, targets)
-    found = None
-    for level in range(LEVELS):
-        wanted = tgt.select(*gby, "_prefix").distinct()
-        rows = keyed.withColumn("_prefix", _prefix(F.col("_key"), level))
-        if level > 0:
-            rows = rows.join(wanted, on=[*gby, "_prefix"], how="left_semi")
-        aggs = [F.count(F.lit(1)).alias("_cnt")]
-        if level == LEVELS - 1:
-            aggs.append(F.min("_v").alias("_value"))
-        counts = rows.groupBy(*gby, "_prefix", _digit(F.col("_key"), level).alias("_digit")).agg(*aggs)
-        cum = F.sum("_cnt").over(Window.partitionBy(*gby, "_prefix").orderBy("_digit")
-                                 .rowsBetween(Window.unboundedPreceding, 0))
-        counts = counts.withColumn("_upto", cum)
-        hit = (tgt.join(counts, on=[*gby, "_prefix"])
-                  .where((F.col("_rank") < F.col("_upto")) & (F.col("_rank") >= F.col("_upto") - F.col("_cnt"))))
-        next_rank = F.col("_rank") - (F.col("_upto") - F.col("_cnt"))
-        next_prefix = F.shiftleft(F.col("_prefix"), DIGIT_BITS).bitwiseOR(F.col("_digit"))
-        if level == LEVELS - 1:
-            found = hit.select(*gby, "_tid", "_value")
-        else:
-            tgt = materialize(hit.select(*gby, "_tid", next_rank.alias("_rank"), next_prefix.alias("_prefix")))
-    wide = found.groupBy(*gby).pivot("_tid", [f"{i}{s}" for i in range(len(probs)) for s in ("lo", "hi")]) \
-                .agg(F.first("_value"))
-    out = sizes.join(wide, on=gby)
-    cols = []
-    for i, (p, name) in enumerate(zip(probs, names)):
-        pos = F.lit(float(p)) * (F.col(count_name) - 1).cast("double")
-        frac = pos - F.floor(pos)
-        lo_v, hi_v = F.col(f"{i}lo"), F.col(f"{i}hi")
-        cols.append(F.when(frac == 0, lo_v).otherwise(lo_v + frac * (hi_v - lo_v)).alias(name))
-    return out.select(*by, count_name, *cols)
+    value = F.col(value_col).cast("double") + F.lit(0.0)  # one kind of zero
+    kept = df.where(value.isNotNull() & ~F.isnan(value)).select(*by, value.alias("_v"))
+    ends = [max(0.0, p - MARGIN) for p in probs] + [min(1.0, p + MARGIN) for p in probs]
+    keys = [f"_by{i}" for i in range(len(by))]
+    sketch = materialize(kept.groupBy(*(F.col(c).alias(k) for c, k in zip(by, keys))).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", F.array(*map(F.lit, ends)), F.lit(ACCURACY)).alias("_ends")))
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(k)) for c, k in zip(by, keys)), F.lit(True))
+    v = F.col("_v")
+    lows, highs = ([F.col("_ends")[i + side * len(probs)] for i in range(len(probs))] for side in (0, 1))
+    inside = reduce(Column.__or__, ((v >= low) & (v <= high) for low, high in zip(lows, highs)))
+    below = reduce(lambda most, high: F.when((high < v) & (high > most), high).otherwise(most), highs, F.lit(float("-inf")))
+    placed = kept.join(sketch, same).select(*by, "_n", "_v", (~inside).alias("_between"), F.when(inside, v).otherwise(below).alias("_at"))
+    counts = placed.groupBy(*by, "_at", "_between").agg(
+        F.first("_n").alias("_n"), F.count(F.lit(1)).alias("_rows"), F.min("_v").alias("_least"), F.max("_v").alias("_most"))
+    in_order = Window.partitionBy(*by).orderBy("_at", "_between").rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumn("_upto", F.sum("_rows").over(in_order))
+
+    def at(rank: Column) -> Column:
+        start = F.col("_upto") - F.col("_rows")
+        found = (F.when(~F.col("_between") | (rank == start), F.col("_least")).when(rank == F.col("_upto") - 1, F.col("_most"))
+                 .otherwise(F.raise_error(F.lit("a percentile lies outside its bracket"))))
+        return F.max(F.when((rank >= start) & (rank < F.col("_upto")), found))
+
+    places = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    found = counts.groupBy(*by).agg(
+        F.first("_n").alias(count_name),
+        *(at(F.floor(place)).alias(f"_low{i}") for i, place in enumerate(places)),
+        *(at(F.least(F.floor(place) + 1, F.col("_n") - 1)).alias(f"_high{i}") for i, place in enumerate(places)))
+
+    def between(i: int, p: float) -> Column:
+        place = F.lit(float(p)) * (F.col(count_name) - 1)
+        low, high, part = F.col(f"_low{i}"), F.col(f"_high{i}"), place - F.floor(place)
+        return F.when(part == 0, low).otherwise(low + part * (high - low))
+
+    return found.select(*by, count_name, *(between(i, p).alias(name) for i, (p, name) in enumerate(zip(probs, names))))

@@ -142,18 +142,22 @@ SELECT event_ts, transaction_id, sender_id, receiver_id, amount, currency_pair,
 FROM audit ORDER BY event_ts DESC NULLS FIRST, transaction_id ASC NULLS FIRST"""
 
 
-def latest_alerts(spark: SparkSession, base_dir: str, k: int = 20, pair: str | None = None) -> DataFrame:
-    """The k newest flagged payments, by time rather than severity.
+def newest_alerts(audit: DataFrame, k: int = 20) -> DataFrame:
+    """The k newest flagged payments of a loaded audit table, by time rather than severity.
 
     `orderBy(...).limit(k)` plans as a distributed top-k: each task keeps its
     own k best rows and only those reach the final merge.
     """
-    df = A.flagged(A.filter_pair(_audit(spark, base_dir), pair))
-    return (df.orderBy(*A.newest_first_order()).limit(k)
+    return (A.flagged(audit).orderBy(*A.newest_first_order()).limit(k)
               .select("event_ts", "transaction_id", "sender_id", "amount", "currency_pair",
                       "merchant_category"))
 
 
+def latest_alerts(spark: SparkSession, base_dir: str, k: int = 20, pair: str | None = None) -> DataFrame:
+    """The k newest flagged payments, of one currency pair if `pair` is given."""
+    return newest_alerts(A.filter_pair(_audit(spark, base_dir), pair), k)
+
+
 LATEST_ALERTS_SQL = f"""WITH {AUDIT_CTE}
 SELECT event_ts, transaction_id, sender_id, amount, currency_pair, merchant_category
 FROM audit WHERE prediction_ml = -1
@@ -464,13 +468,13 @@ def _all_from_pairs(per_pair: DataFrame, cols: list[str]) -> DataFrame:
         F.lit("all").alias("scope"), F.lit(None).cast("string").alias("currency_pair"), *cols)
 
 
-def dashboard_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dashboard figures for every selection it offers: all payments, and each pair alone.
+def dashboard_figures(audit: DataFrame) -> DataFrame:
+    """Dashboard figures of a loaded audit table for every selection: all payments, and each pair alone.
 
     One pass over the audit table builds per-pair figures; the 'all' row is
     their sum, so the table is scanned once whatever the number of pairs.
     """
-    per_pair = materialize(_pair_figures(_audit(spark, base_dir)))
+    per_pair = materialize(_pair_figures(audit))
     cols = ["total_tx", "total_volume", "flagged_tx", "tp", "fp", "tn", "fn"]
     pairs = per_pair.where(F.col("currency_pair").isNotNull()).select(
         F.lit("pair").alias("scope"), "currency_pair", *cols)
@@ -481,6 +485,11 @@ def dashboard_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
                       "fraud_rate_pct", "alarm", "tp", "fp", "tn", "fn")
 
 
+def dashboard_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard figures for every selection it offers: all payments, and each pair alone."""
+    return dashboard_figures(_audit(spark, base_dir))
+
+
 DASHBOARD_SNAPSHOT_SQL = f"""WITH {AUDIT_CTE}, g AS (
   SELECT 'all' AS scope, CAST(NULL AS VARCHAR) AS currency_pair, {_KPI_SQL}, {_CONFUSION_SQL} FROM audit
   UNION ALL

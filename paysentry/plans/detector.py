@@ -10,6 +10,8 @@ features, forests, scores and thresholds are computed per context in parallel.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,10 @@ from paysentry.operators import batches as B
 from paysentry.operators import features as FE
 from paysentry.operators import forest as FO
 from paysentry.operators import messages as M
+from paysentry.operators.quantiles import exact_percentiles
 from paysentry.plans.stream_log import require_clean_log
 from paysentry.plans.topic_reports import PARSED_CTE, inject_anomalies
+from paysentry.session import materialize
 from paysentry.sources import tables as T
 
 CTX = "context_batch_id"
@@ -43,19 +47,57 @@ def committed_messages(spark: SparkSession, base_dir: str, fields: list[str] | N
     return B.with_arrival_rank(assigned)
 
 
-def _latest(ranked: DataFrame, n: int) -> DataFrame:
-    """The last n arrivals, with rank_from_newest (1 for the newest)."""
-    last = ranked.agg(F.max("arrival_rank").alias("_last"))
-    # One aggregate row joined to every message.
-    out = ranked.crossJoin(F.broadcast(last)).withColumn(
-        "rank_from_newest", (F.col("_last") - F.col("arrival_rank") + 1).cast("int"))
-    return out.where(F.col("rank_from_newest") <= F.lit(n)).drop("_last")
+def _newest_first() -> list[F.Column]:
+    return [F.col("batch_id").desc(), F.col("msg_partition").desc(), F.col("msg_offset").desc()]
+
+
+def _tail_ranges(commits: DataFrame, offsets: int) -> tuple[int, list, bool]:
+    """The newest committed batches that planned at least `offsets` offsets: first batch, a range per partition, whether that is all."""
+    planned = B.planned_ranges(commits).where("committed")
+    sizes = planned.groupBy("batch_id").agg(F.sum(F.col("end_offset") - F.col("start_offset")).alias("planned"))
+    # One row per micro-batch.
+    back = sizes.withColumn("_sum", F.sum("planned").over(Window.orderBy(F.col("batch_id").desc())))
+    reach = back.agg(F.max(F.when(F.col("_sum") >= offsets, F.col("batch_id"))).alias("enough"), F.min("batch_id").alias("least")).first()
+    first = reach["least"] if reach["enough"] is None else reach["enough"]
+    ranges = planned.where(F.col("batch_id") >= F.lit(first)).groupBy("topic", "msg_partition").agg(
+        F.min("start_offset").alias("start"), F.max("end_offset").alias("end")).collect()
+    return first, ranges, first == reach["least"]
+
+
+def recent_messages(spark: SparkSession, base_dir: str, fields: list[str], n: int, validate: bool = True) -> DataFrame:
+    """The newest committed batches that hold at least n messages (or all): each message once, parsed, with its batch_id.
+
+    The offset log is read backwards. Its ranges, one for each topic partition,
+    are pushed into the scan of the topic, so older messages are neither read nor
+    parsed. Offsets may be missing from the topic; then more batches are taken.
+    """
+    commits = T.stream_commits(spark, base_dir)
+    if validate:
+        require_clean_log(commits)
+    messages, offsets = T.payment_messages(spark, base_dir), n
+    while True:
+        first, ranges, everything = _tail_ranges(commits, offsets)
+        in_range = F.lit(False)
+        for r in ranges:
+            in_range = in_range | ((F.col("topic") == r["topic"]) & (F.col("msg_partition") == r["msg_partition"])
+                                   & (F.col("msg_offset") >= r["start"]) & (F.col("msg_offset") < r["end"]))
+        tail, log = messages.where(in_range), commits.where(F.col("batch_id") >= F.lit(first))
+        found = B.assign_batches(M.unique_positions(tail.select(*M.POSITION)), log).where("committed")
+        if everything or found.count() >= n:
+            return B.assign_batches(M.parsed_messages(tail, fields), log).where("committed")
+        offsets *= 4
+
+
+def _latest(recent: DataFrame, n: int) -> DataFrame:
+    """The last n arrivals, with rank_from_newest (1 for the newest): a distributed top n, then a window over n rows."""
+    last = recent.orderBy(*_newest_first()).limit(n)
+    return last.withColumn("rank_from_newest", F.row_number().over(Window.orderBy(*_newest_first())).cast("int"))
 
 
 def latest_context(spark: SparkSession, base_dir: str, n: int = B.DEFAULT_CONTEXT_ROWS) -> DataFrame:
     """The detector's current context: the n latest arrivals among committed messages."""
-    ranked = committed_messages(spark, base_dir, ["transaction_id", "amount", "currency_pair"])
-    return _latest(ranked, n).select("batch_id", "msg_partition", "msg_offset", "rank_from_newest",
+    recent = recent_messages(spark, base_dir, ["transaction_id", "amount", "currency_pair"], n, validate=False)
+    return _latest(recent, n).select("batch_id", "msg_partition", "msg_offset", "rank_from_newest",
                                      "transaction_id", "amount", "currency_pair")
 
 
@@ -135,8 +177,8 @@ def context_drift_alerts(spark: SparkSession, base_dir: str, n: int = B.DEFAULT_
 # ---------------------------------------------------------------- forest on the latest context
 
 def _latest_detection(spark: SparkSession, base_dir: str, n: int) -> dict[str, DataFrame]:
-    ranked = committed_messages(spark, base_dir, ["amount", "currency_pair"])
-    ctx = FE.detector_features(_latest(ranked, n), [])
+    recent = recent_messages(spark, base_dir, ["amount", "currency_pair"], n)
+    ctx = FE.detector_features(_latest(recent, n), [])
     return FO.detect(ctx, [], IDS, DETECTOR_FEATURES, keep=IDS)
 
 
@@ -173,6 +215,32 @@ def score_contexts(members: DataFrame, keep: list[str]) -> DataFrame:
     return result["predicted"]
 
 
+# The settings that are tried on the topic's history.
+CONTEXT_SIZES = (500, 1000, 2000)
+FLAG_PERCENTS = (1, 5, 10)
+
+
+def backtest_detector_settings(spark: SparkSession, base_dir: str, context_sizes: tuple[int, ...] = CONTEXT_SIZES,
+                               flag_pcts: tuple[int, ...] = FLAG_PERCENTS) -> DataFrame:
+    """How many labelled anomalies the detector would have caught with other context sizes and flag shares.
+
+    Every committed message is scored in its batch's context, once for each
+    context size. The flag shares are cuts of the same scores, found in one pass.
+    """
+    ranked = committed_messages(spark, base_dir, ["amount", "currency_pair", "is_synthetic_fraud"])
+    members = reduce(DataFrame.unionByName, (B.sliding_membership(ranked, n).withColumn("context_size", F.lit(n)) for n in context_sizes))
+    by = ["context_size", CTX]
+    _, scored = FO.fit_and_score(FE.detector_features(members, by), by, IDS, DETECTOR_FEATURES, ["in_batch", "is_synthetic_fraud"])
+    cuts = exact_percentiles(scored, by, "score", [(100 - p) / 100 for p in flag_pcts], [f"cut_{p}" for p in flag_pcts])
+    verdicts = F.array(*(F.struct(F.lit(p).alias("flag_pct"), F.when(F.col("score") > F.col(f"cut_{p}"), -1).otherwise(1).alias("prediction_ml"))
+                         for p in flag_pcts))
+    judged = scored.where("in_batch").join(cuts, by).select("context_size", "is_synthetic_fraud", F.inline(verdicts))
+    cells = judged.groupBy("context_size", "flag_pct").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("is_synthetic_fraud")).alias("labelled"), *A.confusion_aggregates())
+    return A.precision_recall(cells).select("context_size", "flag_pct", "messages", "labelled", "tp", "fp", "tn", "fn",
+                                            "precision_rate", "recall_rate")
+
+
 MODEL_INPUTS = ["batch_id", "msg_partition", "msg_offset", "arrival_rank", "amount", "currency_pair"]
 
 
@@ -206,16 +274,13 @@ def score_batch_in_context(spark: SparkSession, base_dir: str, n: int = B.DEFAUL
 
     Refuses to run when the offset log's ranges are inconsistent, unless `validate_log` is False.
     """
-    ranked = committed_messages(spark, base_dir, PAYMENT_FIELDS, validate=validate_log)
-    summary = B.batch_summary(ranked)
-    newest = summary.orderBy(F.col("batch_id").desc()).limit(1).select(
-        F.col("batch_id").alias(CTX), F.col("end_rank").alias("_end"), F.col("batch_rows").alias("_size"))
-    # The newest batch's context: its last max(n, size) arrivals (one summary row joined).
-    members = (ranked.select(*MODEL_INPUTS).crossJoin(F.broadcast(newest))
-                     .where(F.col("arrival_rank") > F.col("_end") - F.greatest(F.lit(n), F.col("_size")))
-                     .withColumn("in_batch", F.col("batch_id") == F.col(CTX))
-                     .drop("_end", "_size"))
-    return context_verdicts(ranked, members).select(
+    recent = materialize(recent_messages(spark, base_dir, PAYMENT_FIELDS, n, validate_log))
+    newest = recent.agg(F.max("batch_id")).first()[0]
+    inputs = recent.select("batch_id", *IDS, "amount", "currency_pair").withColumn("in_batch", F.col("batch_id") == F.lit(newest))
+    own = inputs.where("in_batch")
+    older = inputs.where(~F.col("in_batch")).orderBy(*_newest_first()).limit(max(0, n - own.count()))
+    members = own.unionByName(older).withColumn(CTX, F.lit(newest).cast("bigint"))
+    return context_verdicts(recent, members).select(
         "msg_partition", "msg_offset", "transaction_id", "sender_id", "amount", "currency_pair",
         "is_synthetic_fraud", "prediction_ml")
 

@@ -139,16 +139,15 @@ def restart_plan(positions: DataFrame, commits: DataFrame) -> DataFrame:
     replay = joined.where(F.col("_open") & (F.col("msg_offset") >= F.col("start_offset"))
                           & (F.col("msg_offset") < F.col("end_offset")))
     fresh = joined.where(F.col("msg_offset") >= F.col("end_offset"))
-    return (replay.select(F.col("_last").alias("batch_id"), "msg_partition", "msg_offset",
-                          F.lit(True).alias("replayed"))
-                  .unionByName(fresh.select((F.col("_last") + 1).alias("batch_id"), "msg_partition",
-                                            "msg_offset", F.lit(False).alias("replayed"))))
+    return (replay.select(F.col("_last").alias("batch_id"), *M.POSITION, F.lit(True).alias("replayed"))
+                  .unionByName(fresh.select((F.col("_last") + 1).alias("batch_id"), *M.POSITION,
+                                            F.lit(False).alias("replayed"))))
 
 
 def resume_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     """The messages a restarted scoring stream processes, by batch, replays marked."""
     commits = T.stream_commits(spark, base_dir)
-    return restart_plan(unique_positions(spark, base_dir), commits)
+    return restart_plan(unique_positions(spark, base_dir), commits).drop("topic")
 
 
 # ---------------------------------------------------------------- DuckDB statements of the jobs

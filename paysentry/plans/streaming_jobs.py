@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from paysentry.functions.payload import PAYMENT_FIELDS
-from paysentry.plans.audit_reports import AUDIT_CTE
+from paysentry.operators import audit as A
+from paysentry.plans.audit_reports import AUDIT_CTE, dashboard_figures, newest_alerts
 from paysentry.plans.topic_reports import read_topic_payloads
 from paysentry.session import scratch_path
 from paysentry.sources import tables as T
@@ -25,10 +26,16 @@ def _run(spark: SparkSession, job: str) -> str:
     return scratch_path(spark, f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def _table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+# Files of a landed table that a scoring micro-batch reads at most.
+FILES_PER_BATCH = 100
+
+
+def _table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream, whether it is one file or a folder of part files."""
     table, path = T.read_table(spark, base_dir, name), T.table_path(base_dir, name)
     reader = spark.readStream.schema(table.schema).format("parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if any(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
         return reader.option("pathGlobFilter", f"{name}.parquet").load(base_dir)
     return reader.load(path)
@@ -48,15 +55,36 @@ def read_topic_stream(spark: SparkSession, base_dir: str) -> DataFrame:
                  .select("topic", "msg_partition", "msg_offset", "broker_ts", "json_payload"))
 
 
-def stream_score_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score the topic as a stream: every micro-batch in its sliding context, appended once per batch."""
-    run = _run(spark, "score-stream")
-    stream = _table_stream(spark, base_dir, T.PAYMENT_MESSAGES)
-    query = score_stream(stream, f"{run}/audit", f"{run}/context", f"{run}/checkpoint",
-                         available_now=True)
+def score_topic(spark: SparkSession, base_dir: str, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Score the topic as a stream into the audit table in `folder`, and return that table.
+
+    The folder holds the stream's checkpoint and context too. Called again with
+    the same folder, after a stop or when more has landed, the stream goes on
+    where it was: no message is lost or scored into the table twice.
+    """
+    stream = _table_stream(spark, base_dir, T.PAYMENT_MESSAGES, files_per_batch)
+    query = score_stream(stream, f"{folder}/audit", f"{folder}/context", f"{folder}/checkpoint", available_now=True)
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/audit").select("msg_partition", "msg_offset", *PAYMENT_FIELDS,
-                                                     "prediction_ml")
+    return spark.read.parquet(f"{folder}/audit")
+
+
+def stream_score_payments(spark: SparkSession, base_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Score the topic as a stream: every micro-batch in its sliding context, appended once per batch."""
+    audit = score_topic(spark, base_dir, _run(spark, "score-stream"), files_per_batch)
+    return audit.select("msg_partition", "msg_offset", *PAYMENT_FIELDS, "prediction_ml")
+
+
+def topic_to_dashboard(spark: SparkSession, base_dir: str, folder: str | None = None,
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The whole service: score the topic as a stream, then report on the audit table that the stream wrote.
+
+    Returns the dashboard's figures for all payments and for each currency pair.
+    The 20 latest alerts are written beside the audit table, as `latest_alerts`.
+    """
+    folder = folder or _run(spark, "service")
+    audit = A.load_audit(score_topic(spark, base_dir, folder, files_per_batch))
+    newest_alerts(audit).write.mode("overwrite").parquet(f"{folder}/latest_alerts")
+    return dashboard_figures(audit)
 
 
 def stream_running_kpis(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions.formats import exact_sum_cents, md5_draw
-from paysentry.functions.payload import PAYMENT_FIELDS, decode_payload
+from paysentry.functions.payload import PAYMENT_FIELDS, decode_payload, with_parsed_payload
 from paysentry.operators import messages as M
 from paysentry.operators.features import amount_feature, moments
 from paysentry.session import materialize
@@ -116,6 +116,30 @@ def standardize_by_sender(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.when(deviation > 0, (F.col("amount_feature") - mean) / deviation).otherwise(0.0).alias("z_amount"))
 
 
+def sender_velocity_outliers(spark: SparkSession, base_dir: str, z: int = 3) -> DataFrame:
+    """Hours in which a company paid far more often than in its usual hour: more than z deviations above its mean.
+
+    With n active hours, p payments in this one, sum s and sum of squares q,
+    the condition is n p > s and (n p - s)^2 > z^2 (n q - s^2). It is decided in
+    whole numbers, so a payment count exactly z deviations above the mean gives
+    no row. Byte-identical messages are one payment sent again.
+    """
+    parsed = with_parsed_payload(_messages(spark, base_dir).select("value")).where(F.col("sender_id").isNotNull())
+    timed = M.with_event_time(parsed.select("sender_id", "timestamp", F.sha2("value", 256).alias("digest"))).where(F.col("event_ts").isNotNull())
+    once = timed.select("sender_id", F.date_trunc("hour", "event_ts").alias("hour_start"), "digest").distinct()
+    hours = materialize(once.groupBy("sender_id", "hour_start").agg(F.count(F.lit(1)).alias("payments")))
+    whole = "decimal(19,0)"
+    usual = hours.groupBy("sender_id").agg(F.count(F.lit(1)).alias("active_hours"), F.sum("payments").alias("_s"),
+                                           F.sum(F.col("payments").cast(whole) * F.col("payments")).cast("decimal(28,0)").alias("_q"))
+    n, s = F.col("active_hours").cast("decimal(10,0)"), F.col("_s").cast(whole)
+    above, spread = (n * F.col("payments") - s).cast(whole), (n * F.col("_q") - s * s).cast("decimal(38,0)")
+    scored = hours.join(usual, "sender_id").withColumns({"_above": above, "_spread": spread}).where(
+        (F.col("_above") > 0) & (F.col("_above") * F.col("_above") > F.lit(z * z) * F.col("_spread")))
+    sd = F.sqrt(F.col("_spread").cast("double"))
+    return scored.select("sender_id", "hour_start", "payments", "active_hours", (F.col("_s") / F.col("active_hours")).alias("mean_payments"),
+                         (sd / F.col("active_hours")).alias("sd_payments"), (F.col("_above").cast("double") / sd).alias("z_payments"))
+
+
 def partition_offset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic partition: messages, offset range, missing offsets, time range and landed repeats.
 
@@ -381,6 +405,18 @@ SELECT msg_partition, msg_offset, transaction_id, event_ts, timezone('UTC', brok
 FROM timed WHERE event_ts IS NOT NULL
   AND (epoch_us(timezone('UTC', broker_ts)) - epoch_us(event_ts)) / 1e6 > 3600"""
 
+SENDER_VELOCITY_OUTLIERS_SQL = f"""WITH {PARSED_CTE}, once AS (
+  SELECT DISTINCT sender_id, date_trunc('hour', event_ts) AS hour_start, value FROM timed
+  WHERE sender_id IS NOT NULL AND event_ts IS NOT NULL),
+h AS (SELECT sender_id, hour_start, count(*) AS payments FROM once GROUP BY 1, 2),
+u AS (SELECT sender_id, count(*) AS active_hours, CAST(sum(payments) AS HUGEINT) AS s,
+             CAST(sum(payments * payments) AS HUGEINT) AS q FROM h GROUP BY 1)
+SELECT sender_id, hour_start, payments, active_hours, s / active_hours AS mean_payments,
+       sqrt(active_hours * q - s * s) / active_hours AS sd_payments,
+       (active_hours * payments - s) / sqrt(active_hours * q - s * s) AS z_payments
+FROM h JOIN u USING (sender_id)
+WHERE active_hours * payments > s AND (active_hours * payments - s) ** 2 > 9 * (active_hours * q - s * s)"""
+
 PARTITION_OFFSET_SUMMARY_SQL = """WITH pos AS (
   SELECT topic, msg_partition, msg_offset, count(*) AS copies, min(timezone('UTC', broker_ts)) AS broker_ts
   FROM payment_messages GROUP BY ALL)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 PAYMENT_MESSAGES = "payment_messages"
 # The scoring stream's offset log: one row per micro-batch and partition.
 STREAM_COMMITS = "stream_commits"
+# The verdicts that each run of the scoring stream stored for each micro-batch.
+STREAM_VERDICTS = "stream_verdicts"
 # The audit table of scored payments that the reports read.
 SCORED_PAYMENTS = "scored_payments"
 # The list of currency routes with their risk tier.
@@ -39,6 +41,10 @@ def stream_commits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, STREAM_COMMITS)
 
 
+def stream_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, STREAM_VERDICTS)
+
+
 def scored_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, SCORED_PAYMENTS)
 

@@ -7,9 +7,10 @@ verdicts, which are written to the audit table's partition batch_id = b.
 
 State lives in files, not in the Spark driver's memory:
 
-* the context snapshot after batch b (its last n messages) is written to
-  `state_path/snap_batch=b`; batch b reads the newest snapshot before b, so a
-  replayed batch sees exactly the context it saw the first time;
+* the context after batch b (its last n messages) is written as a snapshot. Two
+  are kept: batch b reads the newest one before b and replaces the other, so a
+  replayed batch sees exactly the context it saw the first time, and no batch
+  reads more than two snapshots;
 * the audit sink replaces partition b on every write, so a replay leaves one
   copy of b's rows (exactly once per batch_id);
 * offsets are in the query's checkpoint, so a restart continues after the last
@@ -53,17 +54,16 @@ class ContextBatchScorer:
         # This run's own work folder: batches of the run reuse it, other runs never touch it.
         self.work_path = f"{state_path.rstrip('/')}_work/{uuid.uuid4().hex[:12]}"
 
-    def previous_context(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """The newest context snapshot written before `batch_id`, or None for the first batch."""
+    def previous_context(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame | None, int]:
+        """The newest context snapshot written before `batch_id` (None for the first batch), and the slot that is free."""
         try:
-            snaps = spark.read.parquet(self.state_path)
+            earlier = spark.read.parquet(self.state_path).where(F.col("snap_batch") < F.lit(batch_id))
         except AnalysisException:
-            return None
-        earlier = snaps.where(F.col("snap_batch") < F.lit(batch_id))
-        newest = earlier.agg(F.max("snap_batch").alias("m")).first()["m"]
+            return None, 0
+        newest = earlier.agg(F.max(F.struct("snap_batch", "slot")).alias("m")).first()["m"]
         if newest is None:
-            return None
-        return earlier.where(F.col("snap_batch") == F.lit(newest)).select(*SNAPSHOT_COLUMNS)
+            return None, 0
+        return earlier.where(F.col("slot") == newest["slot"]).select(*SNAPSHOT_COLUMNS), 1 - newest["slot"]
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         if batch_df.isEmpty():
@@ -78,7 +78,7 @@ class ContextBatchScorer:
         batch = materialize(batch.select("msg_partition", "msg_offset", "batch_id", *PAYMENT_FIELDS))
         size = batch.count()
         members = batch.select(*SNAPSHOT_COLUMNS).withColumn("in_batch", F.lit(True))
-        prev = self.previous_context(spark, batch_id)
+        prev, slot = self.previous_context(spark, batch_id)
         if prev is not None and size < self.n:
             older = prev.orderBy(*_arrival_desc()).limit(self.n - size)
             members = members.unionByName(older.withColumn("in_batch", F.lit(False)))
@@ -88,8 +88,8 @@ class ContextBatchScorer:
         scored = batch.join(verdicts, on=["msg_partition", "msg_offset"]).withColumn("written_at", F.current_timestamp())
         write_batch(scored.select(*VERDICT_COLUMNS), self.sink_path)
         snapshot = (members.select(*SNAPSHOT_COLUMNS).orderBy(*_arrival_desc()).limit(self.n)
-                           .withColumn("snap_batch", F.lit(batch_id).cast("bigint")))
-        write_partitions(snapshot, self.state_path, ["snap_batch"])
+                           .withColumns({"snap_batch": F.lit(batch_id).cast("bigint"), "slot": F.lit(slot)}))
+        write_partitions(snapshot, self.state_path, ["slot"])
 
 
 def dedup_landed(stream: DataFrame) -> DataFrame:
