@@ -41,7 +41,8 @@ SCRIPTS = [(0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530,
            (0x1E00, "Latin"), (0x1F00, "Greek"), (0x2000, "Other"), (0x3040, "Kana"), (0x3100, "Other"), (0x3400, "Han"),
            (0xA000, "Other"), (0xAC00, "Hangul"), (0xD7B0, "Other"), (0xF900, "Han"), (0xFB00, "Other"), (0x20000, "Han")]
 _STARTS = np.array([start for start, _ in SCRIPTS])
-_WORD = re.compile(r"[^\W\d_]+")
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())  # such as superscripts
+_WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
 
 
 def script_of(word: str) -> str:

@@ -3,9 +3,11 @@
 A page is read as a row of text blocks. Each block gets a score for how much it
 looks like content: the innermost container that says what it is for (an
 article, a menu, an advert, comments ...) counts most, then length, sentence
-marks and the share of text in links. A class, id or role says so only as a whole
-name, and on `html` and `body` it describes the page, not its text. The scores
-are the terminal capacities of a flow network: what it costs to label a block against its looks. Edges between
+marks and the share of text in links. A class, id or role that is made up of such
+words says so. One that merely begins or ends with such a word (`ad-slot`,
+`related-posts`, but also `comments-open`) says so only if the container has no
+heading or article in it and less than half of the page's text; else it describes
+the layout. On `html` and `body` it always does. The scores are the terminal capacities of a flow network: what it costs to label a block against its looks. Edges between
 neighbouring blocks and between blocks under the same parent cost something too
 when their labels differ. The minimum cut is the cheapest labelling, so a short
 paragraph follows the text around it and a lone long notice does not. Good text
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -51,6 +53,7 @@ CONTENT_MARKS = frozenset("article main content post entry story articlebody".sp
 PLACE_WORDS = frozenset("site page list area section box block container wrapper".split())  # add nothing to a name's meaning
 NAME_PARTS = re.compile("[-_]+")
 
+DEEPEST = 20  # doubtful containers within each other that are told apart
 IN_CONTENT, IN_OTHER, IN_LINKS = 40, -60, -40
 SAME_PARENT, NEXT_BLOCK = 12, 6
 
@@ -61,6 +64,7 @@ class Block:
     parent: int
     purpose: int
     linked: float
+    within: tuple[int, ...]  # containers whose names begin or end with a word for something else
 
     def score(self) -> int:
         """Above 0: looks like content."""
@@ -69,24 +73,32 @@ class Block:
         return self.purpose + (IN_LINKS if self.linked > 0.5 else 0) + (shape if not self.purpose else shape // 2)
 
 
-def _purpose(name: str, attributes: str, within: int) -> int:
-    """What a container says about its text: content, something else, or what the one around it says."""
+def _purpose(name: str, attributes: str, within: int) -> tuple[int, bool]:
+    """What a container says about its text: content, something else, or what the one around it says.
+
+    And whether one of its names may mean something else.
+    """
     if name in ("html", "body"):
-        return within
-    marks = set()
+        return within, False
+    marks, doubtful = set(), False
     for value in MARKED.findall(attributes or ""):
         for words in map(NAME_PARTS.split, value.strip("\"'").lower().split()):
             if all(word in OTHER_MARKS or word in CONTENT_MARKS or word in PLACE_WORDS for word in words):
-                marks.update(words)
+                if not (words[-1] == "header" and CONTENT_MARKS.intersection(words)):  # an article's own header
+                    marks.update(words)
+            else:
+                doubtful |= words[0] in OTHER_MARKS or words[-1] in OTHER_MARKS
     if name in OTHER_TAGS or marks & OTHER_MARKS or (name == "header" and within <= 0):
-        return IN_OTHER
-    return IN_CONTENT if name in CONTENT_TAGS or marks & CONTENT_MARKS else within
+        return IN_OTHER, False
+    return (IN_CONTENT, False) if name in CONTENT_TAGS or marks & CONTENT_MARKS else (within, doubtful)
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks of text in order."""
     found: list[Block] = []
-    open_tags = [("", 0, 0)]  # name, number of the container, purpose
+    open_tags: list[tuple[str, int, int, tuple[int, ...]]] = [("", 0, 0, ())]  # name, number of the container, purpose, doubtful containers
+    layout: set[int] = set()  # doubtful containers with an article or a heading in them
+    lengths: Counter[int] = Counter()
     parts: list[str] = []
     number, in_link, linked, at = 0, False, 0, 0
 
@@ -94,7 +106,10 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, open_tags[-1][1], open_tags[-1][2], linked / len(text)))
+            _, parent, purpose, within = open_tags[-1]
+            found.append(Block(text, parent, purpose, linked / len(text), within))
+            for container in (0, *within):
+                lengths[container] += len(text)
         parts.clear()
         linked = 0
 
@@ -115,13 +130,21 @@ def blocks_of(page: str) -> list[Block]:
             if not tag["end"]:
                 number += 1
                 if name != "hr":
-                    container = open_tags[-1][1] if name in PARAGRAPH_TAGS else number
-                    open_tags.append((name, container, _purpose(name, tag["attributes"], open_tags[-1][2])))
-            elif any(name == other for other, _, _ in open_tags):
+                    _, parent, purpose, within = open_tags[-1]
+                    purpose, doubtful = _purpose(name, tag["attributes"], purpose)
+                    if name == "h1" or name in CONTENT_TAGS:
+                        layout.update(within)
+                    if doubtful and len(within) < DEEPEST:
+                        within = (*within, number)
+                    open_tags.append((name, parent if name in PARAGRAPH_TAGS else number, purpose, within))
+            elif any(name == other[0] for other in open_tags):
                 while open_tags.pop()[0] != name:
                     pass
     parts.append(page[at:])
     finish()
+    for block in found:
+        if any(container not in layout and 2 * lengths[container] < lengths[0] for container in block.within):
+            block.purpose = IN_OTHER
     return found
 
 

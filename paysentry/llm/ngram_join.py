@@ -34,6 +34,7 @@ from paysentry.session import materialize
 from paysentry.sources.tables import read_table
 
 ORDERS = 2
+REGION = 1.6  # the region's share of all hash values, as a multiple of the share that linked sets may lack
 
 
 def _most_missing(n: np.ndarray | int, percent: int):
@@ -49,7 +50,7 @@ def summaries(docs: DataFrame, width: int, percent: int) -> DataFrame:
     ones are needed, less the number of tokens. Of equal sets in a batch only
     that with the smallest doc_id has tokens: it stands for the others.
     """
-    region = np.uint64(min(0.99, 2.5 * (100 - percent) / 100) * 2**64)
+    region = np.uint64(min(0.99, REGION * (100 - percent) / 100) * 2**64)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

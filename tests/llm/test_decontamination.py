@@ -1,23 +1,25 @@
 """Leaks against a brute-force comparison of all documents with all items."""
 
+import functools
 import re
 
 from paysentry.llm import decontamination as d
 
-WORD = re.compile(r"[^\W_]+")
+WORD = re.compile(r"[\u0e00-\u0e7f\u3040-\u30ff\u4e00-\u9fff]|[^\W_\u0e00-\u0e7f\u3040-\u30ff\u4e00-\u9fff]+")
 
 
-def plain_shingles(text):
+@functools.cache
+def plain_shingles(text, width=5):
     words = WORD.findall((text or "").lower())
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)}
 
 
 def plain_leaks(docs, items):
     found = set()
-    item_sets = {k: plain_shingles(t) for k, t in items}
-    for doc, text in docs:
-        own = plain_shingles(text)
-        found |= {(doc, k) for k, s in item_sets.items() if s and len(s & own) >= 0.8 * len(s) - 1e-9}
+    for k, item in items:
+        width = min(5, len(WORD.findall((item or "").lower())))
+        wanted = plain_shingles(item, width) if width else set()
+        found |= {(doc, k) for doc, text in docs if wanted and len(wanted & plain_shingles(text, width)) >= 0.8 * len(wanted) - 1e-9}
     return found
 
 
@@ -45,8 +47,19 @@ def test_odd_rows(spark):
     items = [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "w1 w2 w3 w4"), (None, item), (6, "w5 w6 w7 w8 w9")]
     docs_df = spark.createDataFrame([(k, t, 0) for k, t in docs], "doc_id long, text string, n_item int")
     items_df = spark.createDataFrame(items, "item_id long, text string")
-    expected = {(doc, k) for doc in (1, 2, 7) for k in (1, 2)} | {(doc, 6) for doc in (1, 2, 7, 8)}
-    result = found(d.leaks(docs_df, items_df))
-    assert {x for x in result if x[1] is not None} == expected | ({(3, 6)} if (3, 6) in plain_leaks(docs, items[-1:]) else set())
+    expected = plain_leaks(docs, items)
+    assert {(1, None), (7, 1), (8, 6), (6, 5), (2, 5)} <= expected
+    assert found(d.leaks(docs_df, items_df)) == expected
     assert found(d.leaks(docs_df, items_df.limit(0))) == set()
     assert found(d.leaks(docs_df.limit(0), items_df)) == set()
+
+
+def test_short_repeated_and_unspaced_items(spark):
+    """Items that stand word for word in a document are found, whatever their length, script and id."""
+    items = [(1, "Who wrote Faust?"), (2, "春眠不觉晓处处闻啼鸟"), (3, "静夜思"), (None, "an item without any id at all"), (4, "the first text of this one id"),
+             (4, "and a second text that has the same id"), (5, "Faust"), (6, "?!"), (7, "ใครเขียน")]
+    docs = [(k, f"before {text}, after") for k, (_, text) in enumerate(items)] + [(100, "a clean text about nothing"), (101, "夜静思"), (102, None)]
+    leaks = d.leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    expected = plain_leaks(docs, items)
+    assert {(k, item) for k, (item, _) in enumerate(items) if item != 6} <= expected
+    assert found(leaks) == expected

@@ -49,11 +49,11 @@ def test_spans_scripts_and_odd_texts(spark):
     english, german = "the cat sat on the mat and then it went away to the house ", "der hund lief durch den wald und kam nicht nach hause "
     greek = "η γάτα κάθισε στο χαλί και έφυγε "
     training = spark.createDataFrame([(english * 9, "en"), (german * 9, "de"), (greek * 9, "el"), (None, "xx"), ("abc", None)], "text string, lang string")
-    texts = [english * 3 + german * 2, greek, None, "", "12 34 --", english * 20_000, "γάτα"]
+    texts = [english * 3 + german * 2, greek, None, "", "12 34 --", english * 20_000, "γάτα", "½ ² Ⅷ"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'x' as score", "1 as language")
     rows = {r["doc_id"]: r["language"] for r in li.identify(docs, li.learn(training)).collect()}
     assert [(s["lang"], s["first_word"], s["n_words"]) for s in rows[0]["spans"]] == [("en", 0, 42), ("de", 42, 22)]
-    assert [rows[k]["lang_pred"] for k in range(7)] == ["en", "el", "und", "und", "und", "en", "el"]
+    assert [rows[k]["lang_pred"] for k in range(8)] == ["en", "el", "und", "und", "und", "en", "el", "und"]
     kept = li.keep_known_languages(docs, training)
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 5, 6]

@@ -47,6 +47,27 @@ def test_only_whole_names_mark_a_container(page):
     assert found[-3:] == STORY[1:] and set(found) <= set(STORY)
 
 
+@pytest.mark.parametrize("name", """related-posts ad-slot cookie-bar comment-body share-buttons promo-card newsletter-form sidebar-inner left-sidebar
+blog-comments top-banner ad_unit sponsored-link social-icons breadcrumb-trail signup-box footer-links user-comments cookie_popup_v2 popup-window""".split())
+def test_common_names_of_boilerplate(name):
+    other = f"<div class='{name}'><p>This is one ordinary sentence, as they stand there.</p></div>"
+    for page in (f"<article><h1>{STORY[0]}</h1>{PARAGRAPHS}{other}</article>", f"<div><h1>{STORY[0]}</h1>{PARAGRAPHS}</div>{other}",
+                 f"{other}<main><h1>{STORY[0]}</h1>{PARAGRAPHS}</main>"):
+        assert mt.main_text(page).split("\n")[-3:] == STORY[1:] and "ordinary" not in mt.main_text(page)
+
+
+@pytest.mark.parametrize("name", """comments-open has-sidebar no-sidebar with-comments sidebar-right ads-enabled layout-sidebar header-fixed
+share-enabled cookie-accepted related-off page-with-ads""".split())
+def test_the_same_words_in_names_of_layout(name):
+    for page in (f"<div class='{name}'><h1>{STORY[0]}</h1>{PARAGRAPHS}</div><footer>(c) A company.</footer>",
+                 f"<div class='post {name}'><h1>{STORY[0]}</h1>{PARAGRAPHS}</div>", f"<div class='{name}'><div>{PARAGRAPHS}</div></div><p><a href=/>More</a>"):
+        assert mt.main_text(page).split("\n")[-3:] == STORY[1:]
+
+
+def test_an_articles_own_header_stays():
+    assert mt.main_text(f"<article><div class='entry-header'><h1>{STORY[0]}</h1></div>{PARAGRAPHS}</article>").split("\n") == STORY
+
+
 def test_good_text_among_content_outweighs_its_mark():
     long = "This notice tells, in many words, what happened next; it belongs to the story. " * 3
     for text, kept in ((long.strip(), True), ("Subscribe now.", False)):
