@@ -41,8 +41,16 @@ SCRIPTS = [(0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530,
            (0x1E00, "Latin"), (0x1F00, "Greek"), (0x2000, "Other"), (0x3040, "Kana"), (0x3100, "Other"), (0x3400, "Han"),
            (0xA000, "Other"), (0xAC00, "Hangul"), (0xD7B0, "Other"), (0xF900, "Han"), (0xFB00, "Other"), (0x20000, "Han")]
 _STARTS = np.array([start for start, _ in SCRIPTS])
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())  # such as superscripts
-_WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
+_WORD = re.compile(r"[^\W\d_]+")
+
+
+def words_of(text: str | None) -> list[str]:
+    """The runs of letters, lower-cased."""
+    found = _WORD.findall((text or "").lower())
+    if not found or "".join(found).isalpha():
+        return found
+    # Rare: number signs such as superscripts count as \w, but not as \d.
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
 def script_of(word: str) -> str:
@@ -149,7 +157,7 @@ class Labeller:
     def label(self, texts: list) -> Iterator[dict]:
         words, size = [], 0
         for text in texts:
-            words.append(_WORD.findall((text or "").lower()) if self.model.languages else [])
+            words.append(words_of(text) if self.model.languages else [])
             size += len(words[-1])
             if size > WORDS_AT_ONCE:
                 yield from self._label_some(words)
@@ -168,7 +176,7 @@ def learn(labelled: DataFrame) -> WordModel:
         words: dict[str, Counter] = {}
         for batch in batches:
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                words.setdefault(lang, Counter()).update(_WORD.findall(text.lower()))
+                words.setdefault(lang, Counter()).update(words_of(text))
         found: dict[str, Counter] = {lang: Counter() for lang in words}
         for lang, seen in found.items():
             for word, n in words[lang].items():
