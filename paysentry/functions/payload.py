@@ -14,6 +14,8 @@ message, with the text fields read as VARIANT so their JSON kind can be checked
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, StringType, StructField,
@@ -46,9 +48,11 @@ _PARSE_DDL = "array<struct<" + ", ".join(
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
-# How an amount that was read as NaN or infinite may have been written: as text, or as a word JSON doesn't have.
+# An amount that was read as NaN or infinite may have been written as text.
 _QUOTED_AMOUNT = r'"amount"\s*:\s*"'
-_INFINITY_WORD = r'"amount"\s*:\s*[-+]?I'
+# The parser takes these number words, of which only NaN, as a field's value, is allowed in a payload.
+_NUMBER_WORDS = ["NaN", "INF", "Infinity"]
+_NAN_FIELD = r"(:\s*)NaN(?=\s*[,}])"
 
 
 def decode_payload(value: Column) -> Column:
@@ -62,6 +66,12 @@ def _json_text(variant_field: Column) -> Column:
                   F.variant_get(variant_field, "$", "string"))
 
 
+def _one_standard_value(text: Column) -> Column:
+    """Whether the text is one whole JSON value without other number words than NaN, as the first member of an object shows."""
+    framed = F.concat(F.lit('{"value":'), F.regexp_replace(text, _NAN_FIELD, "$1null"), F.lit(',"end":1}'))
+    return F.coalesce(F.get_json_object(framed, "$.end") == "1", F.lit(False))
+
+
 def with_parsed_payload(df: DataFrame, value_col: str = "value", keep_text: bool = False) -> DataFrame:
     """Add the eight payment fields and `payload_ok` parsed from `value_col`.
 
@@ -71,14 +81,16 @@ def with_parsed_payload(df: DataFrame, value_col: str = "value", keep_text: bool
     """
     text = decode_payload(F.col(value_col))
     # The parser stops after the first value of a text. Read as the first of two
-    # elements of an array, the text must be one whole object for the second to follow.
+    # elements of an array, the text must be one whole object for the second to follow,
+    # unless it closes the array itself. The few texts that may do so are checked again.
     framed = F.concat(F.lit("["), F.col("_payload_text"), F.lit(",{}]"))
     staged = (df.withColumn("_payload_text", text)
                 .withColumn("_elements", F.from_json(framed, _PARSE_DDL, _PARSE_OPTIONS))
                 .withColumn("_payload", F.when(F.size("_elements") == 2, F.get("_elements", F.lit(0)))))
     p = F.col("_payload")
     unusual = F.coalesce(F.isnan(p["amount"]) | (F.abs(p["amount"]) == float("inf")), F.lit(False))
-    is_object = p.isNotNull() & ~(unusual & F.col("_payload_text").rlike(_INFINITY_WORD))
+    doubtful = reduce(Column.__or__, (F.col("_payload_text").contains(part) for part in ["]", *_NUMBER_WORDS]))
+    is_object = p.isNotNull() & (~doubtful | _one_standard_value(F.col("_payload_text")))
     staged = staged.withColumn("payload_ok", F.coalesce(is_object, F.lit(False)))
     fields = []
     for name in PAYMENT_FIELDS:

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["payment_messages", "stream_commits", "scored_payments", "fx_routes"]
+TABLES = ["payment_messages", "stream_commits", "stream_verdicts", "scored_payments", "fx_routes"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -120,7 +120,10 @@ def test_only_whole_json_objects_are_payments(spark):
              ('{"transaction_id":"a"}]', False, None, None, "not_json"), ("{'transaction_id':'a'}", False, None, None, "not_json"),
              ('{"transaction_id":"a","amount":"NaN"}', True, None, "a", None), ('{"transaction_id":"a","amount":"Infinity"}', True, None, "a", None),
              ('{"transaction_id":"a","amount":Infinity}', False, None, None, "not_json"), ('{"transaction_id":"a","amount":1e400}', True, inf, "a", None),
-             ('{"transaction_id":"a","amount":NaN,"is_synthetic_fraud":"true"}', True, nan, "a", None), ("[1]", False, None, None, "not_object")]
+             ('{"transaction_id":"a","amount":NaN,"is_synthetic_fraud":"true"}', True, nan, "a", None), ("[1]", False, None, None, "not_object"),
+             ('{"amount":1},{}] x', False, None, None, "not_json"), ('{"amount":1},{}],[{}', False, None, None, "not_json"),
+             ('{"note":Infinity,"amount":5}', False, None, None, "not_json"), ('{"note":[-INF],"amount":5}', False, None, None, "not_json"),
+             ('{"note":["]","Infinity"],"transaction_id":"NaN","amount": NaN }', True, nan, "NaN", None)]
     df = spark.createDataFrame([(k, c[0].encode()) for k, c in enumerate(cases)], "k int, value binary")
     rows = with_parsed_payload(df).withColumn("reason", payload_problem()).orderBy("k").collect()
     for row, (text, ok, amount, name, reason) in zip(rows, cases):

@@ -32,7 +32,6 @@ FROM wanted LEFT JOIN valid USING (topic, msg_partition, msg_offset, batch_id, c
 def test_every_message_has_one_verdict_and_valid_ones_stay(spark, data_root, tmp_dir, folder):
     base = os.path.join(data_root, folder)
     con = duck(base)
-    con.execute(f"CREATE VIEW stream_verdicts AS SELECT * FROM read_parquet('{base}/stream_verdicts.parquet')")
     kept = {tuple(r[:3]): r[3] for r in con.execute(KEPT_SQL).fetchall()}
     target = os.path.join(tmp_dir, "verdicts")
     rows = S.complete_stopped_stream(spark, base, target=target).collect()
