@@ -19,6 +19,7 @@ from paysentry.operators import audit as A
 from paysentry.operators.quantiles import exact_percentiles
 from paysentry.session import materialize
 from paysentry.sources import tables as T
+from paysentry.sources.kafka import publish
 
 # Shared DuckDB definition of the loaded audit table.
 AUDIT_CTE = r"""
@@ -520,20 +521,29 @@ AUDIT_LOG_LINES_SQL = """SELECT transaction_id, batch_id,
 FROM scored_payments"""
 
 
-def publish_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each audit payment as one unkeyed JSON message (msg_key null, value text)."""
+def _published(messages: DataFrame, servers: str | None, topic: str) -> DataFrame:
+    """The messages, after sending them to `topic` when there are `servers` (bootstrap addresses)."""
+    if servers:
+        messages = materialize(messages)
+        publish(messages, servers, topic, key_col="msg_key")
+    return messages
+
+
+def publish_transactions(spark: SparkSession, base_dir: str, servers: str | None = None,
+                         topic: str = "fx-payments.v1") -> DataFrame:
+    """Each audit payment as one unkeyed JSON message (msg_key null, value text), sent to `topic` when `servers` are given."""
     df = T.scored_payments(spark, base_dir)
-    return df.select(F.lit(None).cast("binary").alias("msg_key"),
-                     encode_payload(PAYMENT_FIELDS).alias("value"))
+    return _published(df.select(F.lit(None).cast("binary").alias("msg_key"),
+                                encode_payload(PAYMENT_FIELDS).alias("value")), servers, topic)
 
 
 # Field order of a republished alert message.
 ALERT_FIELDS = ["timestamp", "transaction_id", "sender_id", "amount", "currency_pair", "merchant_category"]
 
 
-def republish_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flagged payments as JSON alert messages keyed by sender id."""
+def republish_alerts(spark: SparkSession, base_dir: str, servers: str | None = None,
+                     topic: str = "fx-alerts.v1") -> DataFrame:
+    """Flagged payments as JSON alert messages keyed by sender id, sent to `topic` when `servers` are given."""
     df = A.flagged(T.scored_payments(spark, base_dir))
-    return df.select(F.col("sender_id").cast("binary").alias("msg_key"),
-                     encode_payload(ALERT_FIELDS).alias("value"))
-
+    return _published(df.select(F.col("sender_id").cast("binary").alias("msg_key"),
+                                encode_payload(ALERT_FIELDS).alias("value")), servers, topic)

@@ -64,19 +64,21 @@ def landed_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.load(path)
 
 
+def _outgoing(df: DataFrame, key_col: str | None, value_col: str) -> DataFrame:
+    """The columns that the Kafka sink takes: key (null without `key_col`) and value, as bytes."""
+    key = F.col(key_col).cast("binary") if key_col else F.lit(None).cast("binary")
+    return df.select(key.alias("key"), F.col(value_col).cast("binary").alias("value"))
+
+
 def publish(df: DataFrame, servers: str, topic: str, key_col: str | None = None,
             value_col: str = "value") -> None:
     """Write each row as one message: `value_col` as the payload, `key_col` (or no key) as the key."""
-    key = F.col(key_col).cast("binary") if key_col else F.lit(None).cast("binary")
-    out = df.select(key.alias("key"), F.col(value_col).cast("binary").alias("value"))
-    (out.write.format("kafka").option("kafka.bootstrap.servers", servers)
+    (_outgoing(df, key_col, value_col).write.format("kafka").option("kafka.bootstrap.servers", servers)
         .option("topic", topic).save())
 
 
 def publish_stream(df: DataFrame, servers: str, topic: str, checkpoint: str,
                    key_col: str | None = None, value_col: str = "value"):
     """Stream rows to a topic; the checkpoint makes restarts resume where they stopped."""
-    key = F.col(key_col).cast("binary") if key_col else F.lit(None).cast("binary")
-    out = df.select(key.alias("key"), F.col(value_col).cast("binary").alias("value"))
-    return (out.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    return (_outgoing(df, key_col, value_col).writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
                .option("topic", topic).option("checkpointLocation", checkpoint).start())
