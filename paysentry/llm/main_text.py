@@ -1,17 +1,24 @@
 """Extract the main text of web pages by a minimum cut.
 
 A page is read as a row of text blocks. Each block gets a score for how much it
-looks like content: the innermost container that says what it is for (an
-article, a menu, an advert, comments ...) counts most, then length, sentence
-marks and the share of text in links. A class, id or role that is made up of such
-words says so. One that merely begins or ends with such a word (`ad-slot`,
+looks like content. The innermost container that says what it is for (an article,
+a menu, an advert, comments ...) counts most. A class, id or role that is made up of
+such words says so. One that merely begins or ends with such a word (`ad-slot`,
 `related-posts`, but also `comments-open`) says so only if the container has no
 heading or article in it and less than half of the page's text; else it describes
-the layout. On `html` and `body` it always does. The scores are the terminal capacities of a flow network: what it costs to label a block against its looks. Edges between
-neighbouring blocks and between blocks under the same parent cost something too
-when their labels differ. The minimum cut is the cheapest labelling, so a short
-paragraph follows the text around it and a lone long notice does not. Good text
-among content is kept even if its own container is marked as something else.
+the layout. On `html` and `body` it always does.
+
+Then comes a classifier's verdict on the text itself, by its length, its sentence
+marks and whether it is mostly links. It learns from the blocks of a sample of
+pages whose containers do say what they are for, and so judges those on pages made
+of unnamed containers. Where few such blocks are known, fixed odds decide.
+
+The scores are the terminal capacities of a flow network: what it costs to label a
+block against its looks. Edges between neighbouring blocks and between blocks under
+the same parent cost something too when their labels differ. The minimum cut is the
+cheapest labelling, so a short paragraph follows the text around it and a lone long
+notice does not. Good text among content is kept even if its own container is
+marked as something else.
 
 Blocks are separated by block-level tags; `<br>` is white space. A null or empty
 page has no text. Broken markup is read as browsers roughly do: unclosed
@@ -22,8 +29,10 @@ comment or script reaches to the end.
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter, deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -56,6 +65,13 @@ NAME_PARTS = re.compile("[-_]+")
 DEEPEST = 20  # doubtful containers within each other that are told apart
 IN_CONTENT, IN_OTHER, IN_LINKS = 40, -60, -40
 SAME_PARENT, NEXT_BLOCK = 12, 6
+MOST_WORDS, MOST_MARKS = 30, 4        # longer texts look alike to the classifier
+LOOKS_LEAST, LOOKS_MOST = -18, 72     # less than what a container says, so that neither decides alone
+LOOKS_SCALE = 20                      # score for each unit of log-odds
+KNOWN_BLOCKS = 50                     # blocks that weigh as much as the fixed odds
+SAMPLE_PAGES = 2000                   # pages to learn from
+
+Looks = tuple[int, int, bool]  # words, sentence marks, mostly links
 
 
 @dataclass(slots=True)
@@ -66,11 +82,27 @@ class Block:
     linked: float
     within: tuple[int, ...]  # containers whose names begin or end with a word for something else
 
-    def score(self) -> int:
+    def looks(self) -> Looks:
+        marks = sum(map(self.text.count, ".,;:!?"))
+        return min(self.text.count(" ") + 1, MOST_WORDS), min(marks, MOST_MARKS), self.linked > 0.5
+
+    def score(self, learned: dict[Looks, int]) -> int:
         """Above 0: looks like content."""
-        words = self.text.count(" ") + 1
-        shape = 2 * min(words, 30) + 8 * min(sum(map(self.text.count, ".,;:!?")), 4) - 20
-        return self.purpose + (IN_LINKS if self.linked > 0.5 else 0) + (shape if not self.purpose else shape // 2)
+        looks = self.looks()
+        shape = learned.get(looks, _usual_score(looks))
+        return self.purpose + (IN_LINKS if looks[2] else 0) + (shape if not self.purpose else shape // 2)
+
+
+def _usual_score(looks: Looks) -> int:
+    """The score of a text's looks before anything is learned."""
+    return 2 * looks[0] + 8 * looks[1] - 20
+
+
+def learned_score(looks: Looks, content: int, other: int) -> int:
+    """The score of a text's looks after so many blocks of content and of something else had them."""
+    usual = KNOWN_BLOCKS / (1 + math.exp(-_usual_score(looks) / LOOKS_SCALE))
+    odds = (content + usual) / (other + KNOWN_BLOCKS - usual)
+    return max(LOOKS_LEAST, min(LOOKS_MOST, round(LOOKS_SCALE * math.log(odds))))
 
 
 def _purpose(name: str, attributes: str, within: int) -> tuple[int, bool]:
@@ -164,37 +196,51 @@ def minimum_cut(scores: list[int], edges: list[tuple[int, int, int]]) -> list[bo
                 scores[b] += weight if label[a] else -weight
                 del near[b][a]
                 settled.append(b)
-    # The rest by augmenting paths, from nodes with capacity left from the source to ones with some left to the sink.
+    # The rest by a maximum flow from nodes with capacity left from the source to ones with some left to the sink.
+    # Each turn sends all that fits along paths on which the distance from the source grows with every step.
     rest = [a for a, known in enumerate(label) if known is None]
     while True:
-        before: dict[int, int | None] = {a: None for a in rest if scores[a] > 0}
-        queue, end = deque(before), None
-        while queue and end is None:
+        sources = [a for a in rest if scores[a] > 0]
+        far, queue, reached = dict.fromkeys(sources, 0), deque(sources), False
+        while queue:
             a = queue.popleft()
+            reached |= scores[a] < 0
             for b, capacity in near[a].items():
-                if capacity > 0 and b not in before:
-                    before[b] = a
-                    if scores[b] < 0:
-                        end = b
-                        break
+                if capacity > 0 and b not in far:
+                    far[b] = far[a] + 1
                     queue.append(b)
-        if end is None:
+        if not reached:
             break
-        path = [end]
-        while before[path[-1]] is not None:
-            path.append(before[path[-1]])
-        flow = min(scores[path[-1]], -scores[end], *(near[a][b] for b, a in zip(path, path[1:])))
-        scores[path[-1]] -= flow
-        scores[end] += flow
-        for b, a in zip(path, path[1:]):
-            near[a][b] -= flow
-            near[b][a] += flow
+        onward = {a: [b for b in near[a] if far.get(b) == far[a] + 1] for a in far}
+        for source in sources:
+            path = [source]
+            while path and scores[source] > 0:
+                a = path[-1]
+                if scores[a] < 0:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(scores[source], -scores[a], *(near[x][y] for x, y in steps))
+                    scores[source] -= flow
+                    scores[a] += flow
+                    for x, y in steps:
+                        near[x][y] -= flow
+                        near[y][x] += flow
+                    path = [source]
+                    continue
+                while onward[a] and near[a][onward[a][-1]] <= 0:
+                    onward[a].pop()
+                if onward[a]:
+                    path.append(onward[a][-1])
+                else:  # a dead end
+                    path.pop()
+                    if path:
+                        onward[path[-1]].pop()
     for a in rest:
-        label[a] = a in before
+        label[a] = a in far
     return label
 
 
-def main_text(page: str) -> str:
+def main_text(page: str, learned: dict[Looks, int] | None = None) -> str:
+    """The page's main text; `learned` comes from `learn_looks`."""
     blocks = blocks_of(page)
     edges, last_under = [], {}
     for k, block in enumerate(blocks):
@@ -204,14 +250,37 @@ def main_text(page: str) -> str:
         if sibling is not None:
             edges.append((sibling, k, SAME_PARENT))
         last_under[block.parent] = k
-    is_content = minimum_cut([b.score() for b in blocks], edges)
+    is_content = minimum_cut([b.score(learned or {}) for b in blocks], edges)
     return "\n".join(b.text for b, kept in zip(blocks, is_content) if kept)
 
 
-def extract(pages: DataFrame, page: str = "html", into: str = "main") -> DataFrame:
+def learn_looks(pages: DataFrame, key: str = "page_id", page: str = "html", sample: int = SAMPLE_PAGES) -> dict[Looks, int]:
+    """Scores of texts' looks, from blocks whose containers say what they are for.
+
+    They come from the pages of up to `sample` different keys, drawn by hash. Only
+    counts leave the tasks, a few for each of the few hundred looks.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter((*block.looks(), block.purpose > 0) for batch in batches for text in batch.column("page").to_pylist()
+                       for block in blocks_of(text) if block.purpose)
+        yield pa.RecordBatch.from_pylist(
+            [{"words": words, "marks": marks, "linked": linked, "content": n * is_content, "other": n * (not is_content)}
+             for (words, marks, linked, is_content), n in seen.items()],
+            pa.schema([("words", pa.int32()), ("marks", pa.int32()), ("linked", pa.bool_()), ("content", pa.int64()), ("other", pa.int64())]))
+
+    pages = pages.select(F.col(key).alias("key"), F.col(page).alias("page")).where("key is not null and page is not null")
+    drawn = pages.select("key").distinct().orderBy(F.xxhash64("key"), "key").limit(sample)
+    counts = (pages.join(F.broadcast(drawn), "key", "left_semi").select("page")
+              .mapInArrow(count, "words int, marks int, linked boolean, content long, other long")
+              .groupBy("words", "marks", "linked").agg(F.sum("content").alias("content"), F.sum("other").alias("other")))
+    return {looks: learned_score(looks, r["content"], r["other"])
+            for r in counts.collect() for looks in [(r["words"], r["marks"], r["linked"])]}
+
+
+def extract(pages: DataFrame, page: str = "html", into: str = "main", learned: dict[Looks, int] | None = None) -> DataFrame:
     """Add the struct `into` with `text`, the page's main text."""
     def compute():
-        return lambda pages: {"text": pa.array([main_text(p or "") for p in pages], pa.string())}
+        return lambda pages: {"text": pa.array([main_text(p or "", learned) for p in pages], pa.string())}
 
     return add_struct(pages, page, into, StructType.fromDDL("text string"), compute)
 
@@ -219,4 +288,5 @@ def extract(pages: DataFrame, page: str = "html", into: str = "main") -> DataFra
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of each of `pages`."""
     pages = read_table(spark, base_dir, "pages").select("page_id", "url", "html")
-    return extract(pages).select("page_id", "url", "main.text", F.length("main.text").cast("long").alias("n_chars"))
+    return extract(pages, learned=learn_looks(pages)).select(
+        "page_id", "url", "main.text", F.length("main.text").cast("long").alias("n_chars"))

@@ -1,20 +1,24 @@
 """Place rows on weighted shards so that a change of weights moves as few rows as possible.
 
-Shards hang in racks and racks in regions. For each row every shard draws a
-number from a hash of the row's key and the shard's place in the tree: an
-exponential variate that is the smaller, the heavier the shard. A rack's draw
-is the smallest of its shards' draws and a region's the smallest of its racks',
-which is again an exponential variate of the node's total weight. The row
-descends from the root to the region, the rack and the shard with the smallest
-draw. As a draw depends on one shard alone, a new or heavier shard can only
-pull rows to itself, and a lighter or removed one only gives its own away; rows
-elsewhere, in its own rack too, stay where they are.
+Shards hang in racks and racks in regions. Every node has a fixed number of
+slots for its children. A row descends from the root: a hash of its key draws a
+slot for the region, one for the rack in it and one for the shard. The shard takes
+the row with a chance equal to its weight's share of the heaviest possible weight.
+An empty slot takes none, and a row not taken starts again with the next hash. What
+becomes of a draw depends on the drawn shard alone, so a new or heavier shard can
+only pull rows to itself, and a lighter or removed one only gives its own away;
+rows elsewhere, in its own rack too, stay where they are.
+
+A row that no shard has taken after ATTEMPTS descents goes to the shard with the
+smallest exponential draw, the smaller, the heavier the shard. That keeps the same law.
 
 A null key is a key like any other. Rows with equal keys share a shard.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from paysentry.sources.tables import read_table
@@ -24,6 +28,8 @@ Tree = dict[int, dict[int, dict[int, float]]]
 
 SHARDS = 40
 SHARDS_PER_RACK, RACKS_PER_REGION = 4, 4
+SLOTS = (4, RACKS_PER_REGION, SHARDS_PER_RACK)  # regions, racks in a region, shards in a rack; other numbers place rows anew
+ATTEMPTS = 12
 RECORD_OVERHEAD = 16
 IDS_PER_BLOCK = 1 << 14
 
@@ -37,22 +43,52 @@ def even_tree(shards: int) -> Tree:
     return tree
 
 
-def _draw(key: Column, place: tuple[int, int, int], weight: float) -> Column:
-    bits = F.shiftrightunsigned(F.xxhash64(key, *map(F.lit, place)), 11)
-    return F.struct((-F.log((bits + 0.5) / float(1 << 53)) / weight).alias("draw"), F.lit(place[0]).alias("region"),
-                    F.lit(place[1]).alias("rack"), F.lit(place[2]).alias("shard"))
+def _slots(tree: Tree, slots: tuple[int, int, int]) -> dict[int, tuple[int, int, int, float]]:
+    """The place and weight of the shard in each slot; slots are numbered through all racks and regions."""
+    taken = {}
+    for region, racks in tree.items():
+        for rack, shards in racks.items():
+            for shard, weight in shards.items():
+                slot = (region % slots[0] * slots[1] + rack % slots[1]) * slots[2] + shard % slots[2]
+                if slot in taken:
+                    raise ValueError(f"shards {taken[slot][2]} and {shard} have the same slot; the tree needs more slots than {slots}")
+                taken[slot] = region, rack, shard, weight
+    return taken
+
+
+def place(key: Column, tree: Tree, heaviest: float = 4.0, slots: tuple[int, int, int] = SLOTS) -> Column:
+    """The struct (slot, region, rack, shard, weight) that the row with this key descends to.
+
+    Weights are positive and at most `heaviest`. Two trees place rows alike only
+    with the same `heaviest` and `slots`.
+    """
+    taken = _slots(tree, slots)
+    if not all(0 < weight <= heaviest for *_, weight in taken.values()):
+        raise ValueError(f"weights must be above 0 and at most {heaviest}")
+    every = range(slots[0] * slots[1] * slots[2])
+    chances = F.expr(f"array({', '.join(f'{taken[k][3] / heaviest if k in taken else 0.0!r}D' for k in every)})")
+
+    def descend(attempt: int) -> Column:
+        draw = F.xxhash64(key, F.lit(attempt))
+
+        def digit(first_bit: int, choices: int) -> Column:
+            return F.shiftrightunsigned(draw, first_bit).bitwiseAND(0xFFF) % choices
 
+        slot = ((digit(52, slots[0]) * slots[1] + digit(40, slots[1])) * slots[2] + digit(28, slots[2])).cast("int")
+        return F.when(draw.bitwiseAND((1 << 28) - 1) / float(1 << 28) < F.get(chances, slot), slot)
 
-def _smallest(draws: list[Column]) -> Column:
-    return F.least(*draws) if len(draws) > 1 else draws[0]
+    def exponential(shard: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(key, shard["region"], shard["rack"], shard["shard"]), 11)
+        return F.struct((-F.log((bits + 0.5) / float(1 << 53)) / shard["weight"]).alias("draw"), shard["slot"])
 
+    def listed(which: Iterable[int]) -> Column:
+        rows = ((k, *taken.get(k, (-1, -1, -1, 0.0))) for k in which)
+        return F.expr("array(" + ", ".join(
+            f"named_struct('slot', {k}, 'region', {region}, 'rack', {rack}, 'shard', {shard}, 'weight', {float(weight)!r}D)"
+            for k, region, rack, shard, weight in rows) + ")")
 
-def place(key: Column, tree: Tree) -> Column:
-    """The struct (draw, region, rack, shard) that the row with this key descends to; weights are positive."""
-    return _smallest([
-        _smallest([_smallest([_draw(key, (region, rack, shard), weight) for shard, weight in shards.items()])
-                   for rack, shards in racks.items()])
-        for region, racks in tree.items()])
+    last = F.array_min(F.transform(listed(sorted(taken)), exponential))["slot"]
+    return F.get(listed(every), F.coalesce(*map(descend, range(ATTEMPTS)), last))
 
 
 def with_slots(placed: DataFrame, key: str, shard: str = "shard") -> DataFrame:
@@ -79,6 +115,6 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.octet_length(text) + RECORD_OVERHEAD).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
-        place(F.col("doc_id"), even_tree(SHARDS))["shard"].alias("shard"),
-        place(F.col("doc_id"), even_tree(SHARDS + 1))["shard"].alias("grown_shard"))
+        place(F.col("doc_id"), even_tree(SHARDS), heaviest=1.0)["shard"].alias("shard"),
+        place(F.col("doc_id"), even_tree(SHARDS + 1), heaviest=1.0)["shard"].alias("grown_shard"))
     return with_slots(placed, "doc_id").select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")

@@ -56,7 +56,8 @@ def payload_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).cast("binary").alias("body"))
     digests = pages.select("page_id", F.sha1("body").alias("sha1"))
     kept = digests.groupBy("sha1").agg(F.min("page_id").alias("first_page"), F.count("*").alias("copies")).where("copies > 1")
-    copies = digests.join(kept, "sha1").where("page_id > first_page").select("page_id", "first_page").distinct()
+    # Written first: its size then tells Spark whether it can go to all tasks, so that no page has to be shuffled.
+    copies = materialize(digests.join(kept, "sha1").where("page_id > first_page").select("page_id", "first_page").distinct())
     stored = pages.join(copies, "page_id", "left").select(
         "page_id", "url", "first_page", F.sha1("body").alias("sha1"), F.octet_length("body").cast("long").alias("payload_bytes"),
         F.when(F.col("first_page").isNull(), F.col("body")).otherwise(F.lit(b"")).alias("body"))

@@ -26,6 +26,18 @@ def test_cut_equals_the_best_of_all_labellings():
         assert cost(mt.minimum_cut(scores, edges)) == min(map(cost, itertools.product([False, True], repeat=n)))
 
 
+def test_cut_of_many_unclear_blocks_is_the_best_along_a_row():
+    draw = random.Random(3)
+    scores = [draw.randint(-30, 30) for _ in range(20_000)]
+    weights = [draw.randint(10, 40) for _ in scores[1:]]
+    label = mt.minimum_cut(scores, [(k, k + 1, w) for k, w in enumerate(weights)])
+    found = sum(abs(s) for s, x in zip(scores, label) if (s > 0) != x) + sum(w for w, x, y in zip(weights, label, label[1:]) if x != y)
+    other, content = max(scores[0], 0), max(-scores[0], 0)  # the least cost so far with the last block labelled so
+    for s, w in zip(scores[1:], weights):
+        other, content = min(other, content + w) + max(s, 0), min(content, other + w) + max(-s, 0)
+    assert found == min(other, content)
+
+
 @pytest.mark.parametrize("page", [
     f"<body><nav><a href=/>Home</a></nav><article><h1>{STORY[0]}</h1>{PARAGRAPHS}</article><footer>(c) Some company, all rights are reserved.</footer>",
     f"<header><h2>Site name</h2></header><main><h1>{STORY[0]}</h1>{PARAGRAPHS}<section class='comments'><p>I liked this article very much, thank you.</p></section></main>",
@@ -87,6 +99,27 @@ def test_odd_pages():
     assert mt.main_text(long).count("\n") == 20_000
 
 
+def test_looks_are_learned_from_named_containers(spark):
+    # made up for the test: stories in short lines without marks, and long notices
+    line, notice = "so the wind went over the hill", "We, the owners, tell you: all of this is ours, and nobody may copy it. " * 2
+    named = f"<article>{f'<p>{line}</p>' * 9}</article><footer>{f'<p>{notice}</p>' * 9}</footer>"
+    unnamed = f"<div><p>{line}</p><p>{line}</p></div><div><div><p>{notice}</p></div></div>"
+    pages = spark.createDataFrame([(k, named, 0) for k in range(60)] + [(None, named, 0), (60, None, 0), (61, "", 0), (61, unnamed, 0)],
+                                  "page_id long, html string, words int")
+    learned = mt.learn_looks(pages)
+    assert mt.main_text(unnamed, learned) == f"{line}\n{line}"
+    assert mt.main_text(unnamed).endswith(notice.strip())
+    assert mt.main_text(named, learned) == "\n".join([line] * 9)
+    assert mt.learn_looks(pages.limit(0)) == {}
+    assert mt.extract(pages.limit(0), learned=learned).collect() == []
+
+
+def test_learned_scores_begin_at_the_fixed_ones():
+    for looks in itertools.product((1, 5, 30), (0, 4), (False, True)):
+        assert mt.learned_score(looks, 0, 0) == max(mt.LOOKS_LEAST, 2 * looks[0] + 8 * looks[1] - 20)
+        assert mt.learned_score(looks, 9999, 0) == mt.LOOKS_MOST and mt.learned_score(looks, 0, 9999) == mt.LOOKS_LEAST
+
+
 def test_texts_of_pages(spark, sf001):
     pages = {r["page_id"]: r["html"] or "" for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     rows = mt.page_texts(spark, sf001).collect()
