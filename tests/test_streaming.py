@@ -139,6 +139,9 @@ def test_late_messages_are_scored_once_and_feed_the_reports(spark, tmp_dir):
     stream = landed_topic_stream(spark, os.path.join(topic, "*"), max_files_per_trigger=1)
     score_stream(stream, sink, os.path.join(tmp_dir, "context"), os.path.join(tmp_dir, "ckpt"), n=N, available_now=True).awaitTermination()
     assert sorted(r["msg_offset"] for r in spark.read.parquet(sink).collect()) == list(range(30))
+    seen = spark.read.parquet(os.path.join(tmp_dir, "context_seen"))
+    newest = seen.orderBy(F.desc("snap_batch")).select("topic", "msg_partition", "first", "last").first()
+    assert tuple(newest) == ("fx", 0, 0, 29) and seen.count() == 2
     assert audit_reports.kpi_totals(spark, tmp_dir).first()["total_tx"] == 30
     assert audit_reports.merge_scored_batches(spark, tmp_dir).count() == 30
 
