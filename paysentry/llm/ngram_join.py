@@ -1,19 +1,22 @@
 """Link documents whose sets of word shingles are nearly equal, and group what is linked.
 
 Two documents link when the Jaccard similarity of their sets reaches a limit.
-Then they lack at most a tenth or so of each other's shingles, and under any
-fixed order of all shingles the first few of both sets, a little more than that
-share, have one in common. Several orders are used, and a pair must pass each:
+Then only so many shingles are in one set and not in the other. Documents that
+may be linked are found without comparing pairs:
 
 1. Equal sets are found by their digests; one document goes on for each.
-2. Orders begin with a fixed region of the hash values, large enough for these
-   first shingles, so that only the region is counted across the corpus. Within
-   it rare shingles come first. Most documents have enough shingles of their own
-   there to fill their first places: nothing else can be linked with them.
-3. Documents that share a first shingle under one order form a cluster. Under the
-   next order, clusters fall apart into those that share a first shingle again.
-   Linked documents stay together all the way, and no pairs are ever listed.
-4. What is left is compared exactly, on all shingles of the whole texts.
+2. The hash values are cut into a few more ranges than linked sets can differ in
+   shingles, so each set falls into as many parts. Every differing shingle spoils
+   one part, and linked sets have all other parts in common.
+3. Under any fixed order of all possible parts, linked sets then share one of their first
+   parts: one more than they may differ in. Larger parts come first. A part
+   holds several shingles, and documents that share just a passage or common
+   phrases rarely have a whole part in common.
+4. Documents that parts lead to from one another form a cluster, which is compared
+   exactly, on all shingles of the whole texts.
+
+Parts depend on a set's size class, from one power of two to the next. A set that
+can be linked with larger ones of another class has parts in both.
 
 Null texts and texts without words have an empty set and link with nothing.
 Shingles are compared as 64-bit hashes.
@@ -22,10 +25,11 @@ Shingles are compared as 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from paysentry.llm.components import components
 from paysentry.llm.set_links import equal_sets, linked_documents
@@ -33,81 +37,79 @@ from paysentry.llm.shingle_sets import mix, shingle_sets
 from paysentry.session import materialize
 from paysentry.sources.tables import read_table
 
-ORDERS = 2
-REGION = 1.6  # the region's share of all hash values, as a multiple of the share that linked sets may lack
 
+def most_different(n: int, percent: int) -> int:
+    """The shingles that are in only one of two linked sets, at most, if one of them has n."""
+    return n * (100 - percent) // percent
 
-def _most_missing(n: np.ndarray | int, percent: int):
-    """The shingles that a set of n may lack of the union with a set it is linked to."""
-    return n - -(-n * percent // 100)
+
+@lru_cache(maxsize=None)
+def _ranges(size_class: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the ranges of hash values begin for sets of fewer than 2 ** size_class shingles, and a number for each range.
+
+    A quarter more ranges than needed let small parts be left out.
+    """
+    count = most_different(1 << size_class, percent) * 5 // 4 + 2
+    starts = np.array([(k << 64) // count for k in range(count)], np.uint64)
+    return starts, mix(starts + np.uint64(size_class))
+
+
+def part_tokens(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """A 64-bit token for each of the first parts of a set of sorted shingles; linked sets that differ share one."""
+    n = len(shingles)
+    different = most_different(n, percent)
+    if not different:
+        return shingles[:0]
+    sums = np.append(np.uint64(0), np.cumsum(mix(shingles), dtype=np.uint64))
+    found = []
+    for size_class in range(n.bit_length(), (n * 100 // percent).bit_length() + 1):
+        starts, numbers = _ranges(size_class, percent)
+        ends = np.append(np.searchsorted(shingles, starts), n)
+        tokens = mix(np.diff(sums[ends]) + numbers)
+        found.append(tokens[np.lexsort((tokens, -np.diff(ends)))[:different + 1]])
+    return np.concatenate(found)
 
 
 def summaries(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows (doc_id, n_shingles, digest_a, digest_b, spare, tokens).
+    """Rows (doc_id, n_shingles, digest_a, digest_b, tokens).
 
-    tokens: the set's shingles in the region; if those are too few to be the
-    first ones of the order, the next higher ones too. spare: how many first
-    ones are needed, less the number of tokens. Of equal sets in a batch only
-    that with the smallest doc_id has tokens: it stands for the others.
+    tokens: those of the set's first parts. Of equal sets in a batch only that
+    with the smallest doc_id has tokens: it stands for the others.
     """
-    region = np.uint64(min(0.99, REGION * (100 - percent) / 100) * 2**64)
-
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, holders = batch.column("doc_id").fill_null((1 << 63) - 1).to_pylist(), {}
-            sizes, digests, spare, tokens = [], [], [], []
+            sizes, digests, tokens = [], [], []
             for k, shingles in enumerate(shingle_sets(batch.column("text"), width)):
-                first = _most_missing(len(shingles), percent) + 1
-                own = shingles[:max(int(np.searchsorted(shingles, region)), first)]
                 digest = (int(mix(shingles).sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(mix(shingles ^ np.uint64(1)))))
                 holder = holders.setdefault(digest, k)
+                tokens.append(part_tokens(shingles, percent).view(np.int64) if holder == k else np.empty(0, np.int64))
                 if ids[k] < ids[holder]:
-                    spare[holder] += len(tokens[holder])
-                    tokens[holder] = tokens[holder][:0]
+                    tokens[k], tokens[holder] = tokens[holder], tokens[k]
                     holders[digest] = k
-                elif holder != k:
-                    own = own[:0]
                 sizes.append(len(shingles))
                 digests.append(digest)
-                spare.append(first - len(own))
-                tokens.append(own.view(np.int64))
             offsets = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
             pairs = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(np.ascontiguousarray(pairs[:, 0])),
-                pa.array(np.ascontiguousarray(pairs[:, 1])), pa.array(spare, pa.int32()),
+                pa.array(np.ascontiguousarray(pairs[:, 1])),
                 pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *tokens]))],
-                ["doc_id", "n_shingles", "digest_a", "digest_b", "spare", "tokens"])
+                ["doc_id", "n_shingles", "digest_a", "digest_b", "tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        summarize, "doc_id long, n_shingles long, digest_a long, digest_b long, spare int, tokens array<long>")
+        summarize, "doc_id long, n_shingles long, digest_a long, digest_b long, tokens array<long>")
 
 
-def first_shared_tokens(sets: DataFrame) -> DataFrame:
-    """Rows (doc_id, orders): for each order the first tokens that another document has too."""
-    tokens = sets.select("doc_id", "spare", F.explode("tokens").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("documents")).where("documents > 1")
-    rarity = F.floor(F.log2("documents")).cast("int").alias("rarity")
-    found = tokens.join(shared, "token").groupBy("doc_id").agg(
-        F.first("spare").alias("spare"), F.collect_list(F.struct(rarity, "token")).alias("shared"))
-    needed = F.col("spare") + F.size("shared")  # a document's own tokens come first
+def clusters(sets: DataFrame, same: DataFrame) -> DataFrame:
+    """Rows (doc_id, cluster), such that linked documents share a cluster; documents in `same` are left out.
 
-    def first(order: int):
-        ranked = F.sort_array(F.transform("shared", lambda t: F.struct(t["rarity"], F.xxhash64(t["token"], F.lit(order)), t["token"].alias("token"))))
-        return F.slice(ranked, 1, needed)["token"]
-
-    return found.where(needed > 0).select("doc_id", F.array(*map(first, range(ORDERS))).alias("orders"))
-
-
-def clusters(firsts: DataFrame) -> DataFrame:
-    """Rows (doc_id, cluster), such that linked documents share a cluster."""
-    found = firsts.select("doc_id", F.lit(0).cast("long").alias("cluster"))
-    for order in range(ORDERS):
-        tokens = firsts.select("doc_id", F.explode(F.col("orders")[order]).alias("token")).join(found, "doc_id")
-        hubs = tokens.groupBy("cluster", "token").agg(F.min("doc_id").alias("hub"), F.count("*").alias("documents")).where("documents > 1")
-        edges = tokens.join(hubs, ["cluster", "token"]).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-        found = materialize(components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")))
-    return found
+    The smallest document with a token is never in `same`: the one it would equal is smaller and has the token too.
+    """
+    tokens = sets.select("doc_id", F.explode("tokens").alias("token"))
+    hubs = tokens.select(F.col("doc_id").alias("a"), F.min("doc_id").over(Window.partitionBy("token")).alias("b"))
+    edges = hubs.where("a != b").distinct().join(same.select(F.col("doc_id").alias("a")), "a", "left_anti")
+    return components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
 
 
 def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -118,8 +120,7 @@ def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     sets = materialize(summaries(docs, width, percent))
     same = materialize(equal_sets(sets))
-    firsts = materialize(first_shared_tokens(sets).join(same, "doc_id", "left_anti"))
-    return linked_documents(docs, sets, same, clusters(firsts), width, percent)
+    return linked_documents(docs, sets, same, materialize(clusters(sets, same)), width, percent)
 
 
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -83,13 +83,15 @@ def links_between(left: list[np.ndarray], right: list[np.ndarray] | None, percen
 @contextmanager
 def _text_filter(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop the texts of documents outside clusters by a Bloom filter from any size on, before they are shuffled."""
-    name = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "0")
+    names = [f"spark.sql.optimizer.runtime.bloomFilter.{side}Threshold" for side in ("applicationSideScanSize", "creationSide")]
+    before = [spark.conf.get(name, None) for name in names]
+    for name, size in zip(names, ("0", "10g")):
+        spark.conf.set(name, size)
     try:
         yield
     finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+        for name, size in zip(names, before):
+            spark.conf.unset(name) if size is None else spark.conf.set(name, size)
 
 
 def _compare(docs: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
@@ -98,9 +100,11 @@ def _compare(docs: DataFrame, placed: DataFrame, width: int, percent: int) -> Da
     placed has (doc_id, cluster, known, place, tasks): tasks lists pairs (low,
     high) of places. Documents of place `low` are compared with those of place
     `high`, or among themselves where the two are equal. Documents of a cluster
-    with the same `known` are connected already. A condition on `placed` lets
-    Spark build the Bloom filter of `_text_filter`.
+    with the same `known` are connected already. Spark builds the Bloom filter of
+    `_text_filter` only from a table that is read with a condition.
     """
+    placed = materialize(placed)
+
     def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), width)], pa.binary())

@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -104,3 +105,25 @@ def test_near_copies_of_a_repeated_text_in_descending_order(spark):
     df = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
     assert {r["doc_id"] for r in nj.summaries(df, 3, 90).where("size(tokens) > 0").collect()} == {3, 5}
     assert result(nj.link_documents(df, 3, 90)) == expected(docs, 3, 90)
+
+
+@pytest.mark.parametrize("percent", [40, 80, 90])
+def test_linked_sets_have_a_part_in_common(percent):
+    draw = np.random.default_rng(percent)
+    for n in [*range(1, 34), 127, 128, 250]:
+        a = np.unique(draw.integers(0, 1 << 63, n, np.uint64) * np.uint64(2))
+        for lost in range(0, n * (100 - percent) // 100 + 1, 1 + n // 20):
+            added = (n - lost) * 100 // percent - n
+            if lost + added:
+                b = np.unique(np.append(draw.permutation(a)[lost:], draw.integers(0, 1 << 63, added, np.uint64) * np.uint64(2)))
+                assert len(np.intersect1d(nj.part_tokens(a, percent), nj.part_tokens(b, percent))), (n, lost, added)
+
+
+def test_shared_passages_make_no_clusters(spark):
+    draw = random.Random(8)
+    passages = [[f"p{k}.{i}" for i in range(12)] for k in range(40)]
+    docs = [(k, " ".join(w for j in range(8) for w in draw.choice(passages) + [f"w{k}.{j}"])) for k in range(300)]
+    docs.append((300, docs[0][1] + " end"))
+    sets = nj.summaries(spark.createDataFrame(docs, "doc_id long, text string"), 3, 90)
+    found = nj.clusters(sets, set_links.equal_sets(sets)).collect()
+    assert {0, 300} <= {r["doc_id"] for r in found} and len(found) < 10
