@@ -30,11 +30,11 @@ def ordinary_payments(messages: DataFrame, huge: int = HUGE_AMOUNT) -> DataFrame
 
     Messages with byte-identical values are one payment.
     """
-    parsed = M.with_event_time(with_parsed_payload(messages)).where(
-        (F.col("amount") > 0) & (F.col("amount") < huge) & F.col("event_ts").isNotNull()).dropna(subset=PAIR)
-    return (parsed.select(F.unhex(F.sha2("value", 256)).alias("_value"), *PAIR, F.unix_micros("event_ts").alias("at"),
-                          (cents(F.col("amount")) * 100).cast("bigint").alias("amount_cents"))
-            .dropDuplicates(["_value"]).drop("_value"))
+    parsed = M.with_event_time(with_parsed_payload(messages)).select(
+        F.unhex(F.sha2("value", 256)).alias("_value"), *PAIR, F.unix_micros("event_ts").alias("at"), "amount")
+    # Conditions follow the removal of copies: before it, each would parse the payloads again.
+    once = parsed.dropDuplicates(["_value"]).where((F.col("amount") > 0) & (F.col("amount") < huge)).dropna(subset=[*PAIR, "at"])
+    return once.select(*PAIR, "at", (cents(F.col("amount")) * 100).cast("bigint").alias("amount_cents"))
 
 
 def huge_totals(payments: DataFrame, huge: int = HUGE_AMOUNT, hours: int = SPAN_HOURS) -> DataFrame:

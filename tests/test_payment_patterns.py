@@ -64,6 +64,12 @@ def test_split_payments_at_the_edges_of_a_day(spark, topic):
     assert senders == {"just within": 2, "same instant": 2, "rounded up": 1}
 
 
+def test_split_payments_parse_each_payload_once(spark, sf0001):
+    plan = P.ordinary_payments(spark.read.parquet(f"{sf0001}/payment_messages.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+
+
 def test_kinds_of_fields(spark, topic):
     base, _ = topic(['{"amount":NaN,"\\u0073ender_id":7,"new":[1]}', '{"amount":1e400,"new":{"a":"]"},"new":[2],"new":{}}', '{"amount":"1","Amount":true,"sender_id":null}',
                      None, "[1]", '{"amount":1} x', "{}"])
