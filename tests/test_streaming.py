@@ -152,3 +152,26 @@ def test_streams_read_tables_of_several_files(spark, sf0001, tmp_dir):
     for job in (streaming_jobs.read_topic_stream, streaming_jobs.stream_alert_feed, streaming_jobs.stream_running_kpis):
         one, several = (sorted(map(repr, job(spark, folder).collect())) for folder in (sf0001, tmp_dir))
         assert one and one == several
+
+
+def test_a_large_batch_is_scored_by_many_tasks(spark, sf0001, tmp_dir, monkeypatch):
+    from paysentry.operators import features as FE
+    from paysentry.streaming.scoring import ContextBatchScorer
+    spread, write = [], FE.materialize
+
+    def watched(table):
+        if "z_pair" in table.columns:
+            spread.append(table.select(F.spark_partition_id()).distinct().count())
+        return write(table)
+
+    monkeypatch.setattr(FE, "materialize", watched)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        ContextBatchScorer(f"{tmp_dir}/audit", f"{tmp_dir}/context")(spark.read.parquet(f"{sf0001}/payment_messages.parquet"), 0)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(spread) == 1 and spread[0] > 1
