@@ -96,3 +96,21 @@ def test_whole_history_detector_catches_injected_huge_amounts(spark, sf001):
     assert len(huge) > 50
     assert (huge["prediction_ml"] == -1).mean() >= 0.8
     assert (pred["prediction_ml"] == -1).sum() <= len(pred) - 1 - int(0.95 * (len(pred) - 1))
+
+
+def test_groups_of_all_sizes_get_the_same_scores(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    rows = [(g, 0, i, float(a), "EUR/USD") for g, n in ((1, 900), (2, 40), (None, 5)) for i, a in enumerate(rng.lognormal(9, 1, n))]
+    df = spark.createDataFrame(rows, "grp int, msg_partition int, msg_offset long, amount double, currency_pair string")
+    written, write = [], FO.materialize
+    monkeypatch.setattr(FO, "materialize", lambda table: written.append(table.columns) or write(table))
+
+    def scores():
+        scored = FO.fit_and_score(df, ["grp"], ["msg_partition", "msg_offset"], ["amount"], [])[1]
+        return sorted(map(tuple, scored.select("grp", "msg_offset", "score").collect()))
+
+    whole = scores()
+    assert len(whole) == 940 and not any("cut" in columns for columns in written)  # no forest was stored
+    monkeypatch.setattr(FO, "SCORE_CHUNK_ROWS", 300)
+    assert scores() == whole
+    assert any("cut" in columns for columns in written)
