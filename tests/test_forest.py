@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -98,6 +99,18 @@ def test_whole_history_detector_catches_injected_huge_amounts(spark, sf001):
     assert (pred["prediction_ml"] == -1).sum() <= len(pred) - 1 - int(0.95 * (len(pred) - 1))
 
 
+def test_scoring_memory_does_not_grow_with_the_rows():
+    rng = np.random.default_rng(2)
+    X = rng.normal(size=(60_000, 2))
+    nodes, psi = FO.grow_forest(np.arange(2000), X[:2000], 100, 256, 42)
+    tracemalloc.start()
+    scores = FO.score_rows(X, FO._node_frame(nodes), 2, psi)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6  # the places of all rows in all trees alone take 48 MB, and steps need several such arrays
+    assert np.array_equal(scores[59_000:], FO.score_rows(X[59_000:], FO._node_frame(nodes), 2, psi))
+
+
 def test_groups_of_all_sizes_get_the_same_scores(spark, monkeypatch):
     rng = np.random.default_rng(6)
     rows = [(g, 0, i, float(a), "EUR/USD") for g, n in ((1, 900), (2, 40), (None, 5)) for i, a in enumerate(rng.lognormal(9, 1, n))]
