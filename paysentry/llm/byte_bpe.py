@@ -33,8 +33,10 @@ from paysentry.sources.tables import read_table
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # How texts are cut before merging; part of the vocabulary's definition.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 1 << 19
-CACHED_PREFIXES = 1 << 20
+# What an encoder remembers takes about 150 MB at most. Frequent words and prefixes are soon back after the others are forgotten.
+CACHED_WORDS = 1 << 18
+CACHED_PREFIXES = 1 << 18
+CACHED_PAIRS = 1 << 19
 WORD_BYTES = 100  # longer pieces have a list of last tokens of their own
 NO_TOKEN = -1
 NEVER = 1 << 62  # the rank of a merge that doesn't exist
@@ -191,7 +193,7 @@ class Encoder:
         words are looked up with their space; only texts with runs of white
         space are cut as a whole.
         """
-        for known, most in ((self._spaced, CACHED_WORDS), (self._prefixes, CACHED_PREFIXES), (self._apart, CACHED_PREFIXES)):
+        for known, most in ((self._spaced, CACHED_WORDS), (self._prefixes, CACHED_PREFIXES), (self._apart, CACHED_PAIRS)):
             if len(known) > most:
                 known.clear()
         if self._RUN_OF_SPACE.search(text):
