@@ -33,7 +33,7 @@ from paysentry.sources.tables import read_table
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # How texts are cut before merging; part of the vocabulary's definition.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# What an encoder remembers takes about 150 MB at most. Frequent words and prefixes are soon back after the others are forgotten.
+# Limits to what an encoder remembers. Frequent words and prefixes are soon back after the others are forgotten.
 CACHED_WORDS = 1 << 18
 CACHED_PREFIXES = 1 << 18
 CACHED_PAIRS = 1 << 19
