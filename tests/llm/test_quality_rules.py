@@ -56,3 +56,24 @@ def test_rules_need_both_kinds_of_labels(spark):
     assert kept.columns == ["doc_id", "text", "n_words", "kept"]
     assert kept.count() == 9
     assert quality_rules.keep_good_documents(docs.limit(0), labels).count() == 0
+
+
+def test_texts_stay_where_they_are_with_many_labels(spark, monkeypatch):
+    plans, write = [], quality_rules.materialize
+
+    def watched(table):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted"))
+        return write(table)
+
+    monkeypatch.setattr(quality_rules, "materialize", watched)
+    docs = spark.createDataFrame([(i, f"these are just some quite ordinary words in document number {i} ok") for i in range(9)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(9)], "doc_id long, quality int, toxic int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more labels than fit into a broadcast
+    try:
+        watched(quality_rules.keep_good_documents(docs, labels))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = [columns for plan in plans for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)]
+    assert moved and not any("text#" in columns or "_row#" in columns for columns in moved)
